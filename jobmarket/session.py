@@ -18,6 +18,8 @@ SESSION_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # JSON documents with a repeated member keep its last value instead of failing to parse.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
