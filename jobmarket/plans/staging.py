@@ -176,3 +176,53 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_log.join(per_state, "keyword_slug", "left")
             .select("keyword_slug", F.col("log_rows").cast("long"), F.col("blank_ids").cast("long"),
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("state_rows", "inserted", "elsewhere")]))
+
+
+def approx_market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.approx import approx_market_kpis as run
+    return run(warehouse(spark, data_dir))
+
+
+def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.approx import approx_top_skills as run
+    return run(warehouse(spark, data_dir))
+
+
+def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.clusters import repost_clusters as run
+    return run(M.upsert_staging(staged_postings(spark, data_dir)))
+
+
+def predict_missing_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.levels import predict_missing_level as run
+    predictions, _ = run(warehouse(spark, data_dir))
+    return predictions
+
+
+def level_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of the level model and the most-common-level baseline."""
+    from ..operators.levels import predict_missing_level as run
+    _, report = run(warehouse(spark, data_dir))
+    return report
+
+
+def sink_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one staging envelope per keyword slug and return the per-slug summary."""
+    from ..session import run_folder
+    from ..sources.sinks import envelope_summary, write_envelopes
+    log = staged_postings(spark, data_dir)
+    last = log.agg(F.max("cleaned_at")).first()[0]
+    write_envelopes(log, out_dir or run_folder(spark, "envelopes"), last or "")
+    return envelope_summary(log)
+
+
+def sink_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   load_id: str = "staging-load") -> DataFrame:
+    """Create the warehouse tables and views if absent, write the load, report object sizes."""
+    from ..session import run_folder
+    from ..sources.sinks import read_warehouse, register_views, write_warehouse
+    path = out_dir or run_folder(spark, "warehouse")
+    write_warehouse(warehouse(spark, data_dir), path, load_id)
+    objects = register_views(read_warehouse(spark, path))
+    rows = [(name, "view" if name.startswith("vw_") else "table", df.count()) for name, df in objects.items()]
+    return spark.createDataFrame(rows, "object string, kind string, row_count bigint")
