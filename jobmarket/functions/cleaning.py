@@ -26,7 +26,9 @@ def location_city(location: Column | str) -> Column:
     """
     raw = col(location)
     s = strip_ws(raw)
-    segments = F.transform(F.split(s, ",", -1), lambda x: strip_ws(x))
+    # Splitting the stripped text on commas with their surrounding white space yields the
+    # stripped segments directly, without a per-segment lambda.
+    segments = F.split(s, f"{WS}*,{WS}*", -1)
     kept = F.filter(segments, lambda x: F.lower(x) != "egypt")
     return (
         F.when(raw.isNull() | (raw == "") | (F.lower(raw) == "unknown"), F.lit("Unknown"))
@@ -70,11 +72,22 @@ def experience(exp: Column | str) -> Column:
     )
 
 
+# Item separator for whole-list string passes; NUL does not occur in skill texts.
+_SEP = "\u0000"
+
+
 def skills(items: Column | str) -> Column:
     """Strip and lower-case each skill, drop NULL and '' items and repeats, keeping the
-    first occurrence's position. NULL gives []."""
-    cleaned = F.transform(F.coalesce(col(items), empty_strings()), lambda x: F.lower(strip_ws(x)))
-    return F.array_distinct(F.filter(cleaned, lambda x: x.isNotNull() & (x != "")))
+    first occurrence's position. NULL gives [].
+
+    The list is cleaned in whole-list passes rather than with a per-item lambda: items are
+    joined with NUL (NULL items drop out), white space next to each separator and at both
+    ends is removed in one regex pass, the text is lower-cased once and split back.
+    """
+    joined = F.array_join(F.coalesce(col(items), empty_strings()), _SEP)
+    trimmed = strip_ws(F.regexp_replace(joined, f"{WS}*{_SEP}{WS}*", _SEP))
+    parts = F.split(F.lower(trimmed), _SEP, -1)
+    return F.array_distinct(F.array_remove(parts, ""))
 
 
 _AGE = rf"([0-9]+){WS}*(day|week|month|hour)"

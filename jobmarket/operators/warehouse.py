@@ -21,9 +21,11 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.cleaning import skills as clean_skills
 from ..functions.keys import composite_key, surrogate_key
 from ..functions.text import WS, ascii_digits, blank_to, iso_date, iso_instant, strip_ws
 from .cleaning import CLEANED_FIELDS
@@ -99,10 +101,9 @@ def parse_experience_label(label: Column | str) -> Column:
 
 
 def normalized_skills(skills: Column | str) -> Column:
-    """Skill names as the skill dimension holds them: stripped, lower-cased, no blanks, each once."""
-    c = F.col(skills) if isinstance(skills, str) else skills
-    items = F.transform(F.coalesce(c, F.array().cast("array<string>")), lambda x: F.lower(strip_ws(x)))
-    return F.array_distinct(F.filter(items, lambda x: x.isNotNull() & (x != "")))
+    """Skill names as the skill dimension holds them: stripped, lower-cased, no blanks, each once
+    (the staging skill rule)."""
+    return clean_skills(skills)
 
 
 def run_date(batch_no: Column | str, start_date: str) -> Column:
@@ -127,11 +128,17 @@ class Warehouse:
     # -- offers -------------------------------------------------------------------------
     @cached_property
     def versions(self) -> DataFrame:
-        """Offered versions: the last row of each (slug, job_id) within each batch."""
+        """Offered versions: the last row of each (slug, job_id) within each batch.
+
+        Every table of the warehouse derives from this aggregate, so it is persisted (memory,
+        spilling to disk) once instead of being recomputed per table; a lost executor's blocks
+        are rebuilt from lineage.
+        """
         return (staging_rows(self.log)
                 .groupBy("keyword_slug", "job_id", "batch_no")
                 .agg(F.max_by(F.struct(*_FIELDS), "seq").alias("v"), F.min("seq").alias("min_seq"))
-                .select("keyword_slug", "job_id", "batch_no", "min_seq", "v.*"))
+                .select("keyword_slug", "job_id", "batch_no", "min_seq", "v.*")
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property
     def inserted(self) -> DataFrame:
@@ -148,7 +155,8 @@ class Warehouse:
         return (first.join(slug_order, ["batch_no", "keyword_slug"])
                 .groupBy("job_id")
                 .agg(F.min_by(F.struct(*cols), offer).alias("w"))
-                .select("job_id", "w.*"))
+                .select("job_id", "w.*")
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     def fact_insert_new(self) -> DataFrame:
         return self.inserted.select("job_id", "batch_no", "keyword_slug", "first_seq", "title", "scraped_at")
