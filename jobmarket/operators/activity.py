@@ -101,3 +101,56 @@ def run_summary(raw: DataFrame, start_date: str = "2026-09-01") -> DataFrame:
                     F.col("staging_files").cast("long"), F.lit("kafka").alias("kafka_mode"),
                     F.coalesce("warehouse_loaded", F.lit(0)).cast("long").alias("warehouse_loaded"))
             .orderBy("batch_no"))
+
+
+# -- the same reports stated in SQL (DuckDB dialect), over tables registered by name --------
+POSTING_LIFETIME_SQL = """
+SELECT job_id, min(batch_no) AS first_batch, max(batch_no) AS last_batch,
+       count(DISTINCT batch_no) AS runs_seen, count(*) AS sightings, count(DISTINCT keyword) AS keywords,
+       max(batch_no) - min(batch_no) AS span_days
+FROM raw_postings WHERE coalesce(job_id, '') <> '' GROUP BY job_id
+"""
+
+KEYWORD_OVERLAP_SQL = """
+WITH p AS (SELECT DISTINCT job_id, keyword FROM raw_postings WHERE coalesce(job_id, '') <> ''),
+s AS (SELECT keyword, count(*) AS ids FROM p GROUP BY keyword),
+sh AS (SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS shared
+       FROM p a JOIN p b ON a.job_id = b.job_id AND a.keyword < b.keyword GROUP BY 1, 2)
+SELECT keyword_a, keyword_b, shared, shared / (sa.ids + sb.ids - shared) AS jaccard
+FROM sh JOIN s sa ON sa.keyword = keyword_a JOIN s sb ON sb.keyword = keyword_b
+"""
+
+CROSS_KEYWORD_POSTINGS_SQL = """
+WITH p AS (SELECT job_id, keyword, min((batch_no, seq)) AS f FROM raw_postings
+           WHERE coalesce(job_id, '') <> '' GROUP BY job_id, keyword)
+SELECT job_id, list_sort(list(keyword)) AS keywords, count(*)::INT AS n_keywords, arg_min(keyword, f) AS first_keyword
+FROM p GROUP BY job_id HAVING count(*) >= 2
+"""
+
+LISTING_CHURN_SQL = """
+WITH p AS (SELECT DISTINCT job_id, batch_no FROM raw_postings WHERE coalesce(job_id, '') <> ''),
+runs AS (SELECT range::INT AS batch_no FROM range(1, (SELECT coalesce(max(batch_no), 0) FROM raw_postings) + 1)),
+cur AS (SELECT batch_no, count(*) AS active FROM p GROUP BY 1),
+nw AS (SELECT b AS batch_no, count(*) AS new FROM (SELECT job_id, min(batch_no) AS b FROM p GROUP BY 1) GROUP BY 1),
+ret AS (SELECT c.batch_no, count(*) AS "returning" FROM p c JOIN p q ON c.job_id = q.job_id AND q.batch_no = c.batch_no - 1
+        GROUP BY 1),
+drp AS (SELECT q.batch_no + 1 AS batch_no, count(*) AS dropped FROM p q
+        LEFT JOIN p c ON c.job_id = q.job_id AND c.batch_no = q.batch_no + 1 WHERE c.job_id IS NULL GROUP BY 1)
+SELECT r.batch_no, coalesce(active, 0) AS active, coalesce(new, 0) AS new, coalesce("returning", 0) AS "returning",
+       coalesce(dropped, 0) AS dropped
+FROM runs r LEFT JOIN cur USING (batch_no) LEFT JOIN nw USING (batch_no) LEFT JOIN ret USING (batch_no)
+LEFT JOIN drp USING (batch_no)
+"""
+
+RUN_SUMMARY_SQL = """
+WITH r AS (SELECT *, CASE WHEN coalesce(keyword, '') = '' THEN 'unknown'
+                          ELSE trim(regexp_replace(lower(keyword), '[^a-z0-9]+', '_', 'g'), '_') END AS slug
+           FROM raw_postings),
+loaded AS (SELECT b AS batch_no, count(*) AS warehouse_loaded
+           FROM (SELECT job_id, min(batch_no) AS b FROM r WHERE coalesce(job_id, '') <> '' GROUP BY 1) GROUP BY 1)
+SELECT strftime(DATE '2026-09-01' + (batch_no - 1), '%Y-%m-%d') AS run_date, batch_no, count(*) AS raw_jobs,
+       count(*) AS published, count(*) AS cleaned,
+       count(DISTINCT CASE WHEN coalesce(job_id, '') <> '' THEN slug END) AS staging_files, 'kafka' AS kafka_mode,
+       coalesce(any_value(warehouse_loaded), 0) AS warehouse_loaded
+FROM r LEFT JOIN loaded USING (batch_no) GROUP BY batch_no
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .warehouse import Warehouse
+from .warehouse import INSERTED_POSTINGS_CTE, Warehouse
 
 
 def _count() -> Column:
@@ -102,7 +102,9 @@ def level_share(wh: Warehouse) -> DataFrame:
 
 
 def _fact_levels(wh: Warehouse) -> DataFrame:
-    return wh.fact.join(F.broadcast(wh.dim_experience.select("experience_id", "level")), "experience_id")
+    # dim_experience grows with unparsed labels, so the join strategy is left to adaptive
+    # execution, which broadcasts it only when its runtime size is under the threshold.
+    return wh.fact.join(wh.dim_experience.select("experience_id", "level"), "experience_id")
 
 
 def city_level_matrix(wh: Warehouse) -> DataFrame:
@@ -282,3 +284,28 @@ def skill_aliases(wh: Warehouse) -> DataFrame:
     mentions = (wh.bridge.groupBy("skill_id").agg(_count().alias("mentions"))
                 .join(_skill_names(wh), "skill_id").select("skill_name", "mentions"))
     return _alias_groups(wh.dim_skill, "skill_name", key, mentions, "mentions")
+
+
+# Reports stated in SQL (DuckDB dialect) over ``staged_postings``, on top of the loader's
+# insertion rule. White space is Unicode white space, as in the Spark rules.
+_SQL_WS = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]"
+
+TOP_SKILLS_SQL = INSERTED_POSTINGS_CTE.rstrip() + f""",
+links AS (SELECT DISTINCT job_id, lower(regexp_replace(s, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')) AS skill_name
+          FROM (SELECT job_id, unnest(skills) AS s FROM inserted)),
+counts AS (SELECT skill_name, count(*) AS job_count FROM links WHERE skill_name <> '' GROUP BY 1)
+SELECT skill_name, job_count,
+       CAST(((job_count * 20000 + (SELECT sum(job_count) FROM counts)) // (2 * (SELECT sum(job_count) FROM counts)))
+            / 100.0 AS DOUBLE) AS pct
+FROM counts
+"""
+
+JOBS_BY_CITY_SQL = INSERTED_POSTINGS_CTE + """
+SELECT CASE WHEN coalesce(location_city, '') = '' THEN 'Unknown' ELSE location_city END AS city, count(*) AS job_count
+FROM inserted GROUP BY 1
+"""
+
+TOP_COMPANIES_SQL = INSERTED_POSTINGS_CTE + """
+SELECT CASE WHEN coalesce(company, '') = '' THEN 'Unknown' ELSE company END AS company_name, count(*) AS job_count
+FROM inserted GROUP BY 1
+"""

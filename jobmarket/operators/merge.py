@@ -108,3 +108,15 @@ def merge_counts(log: DataFrame) -> DataFrame:
                     F.coalesce("appended", F.lit(0)).cast("long").alias("appended"),
                     (F.col("rows") - F.coalesce("appended", F.lit(0))).cast("long").alias("updated"))
             .withColumn("total", F.sum("appended").over(running).cast("long")))
+
+
+# The staging merge counters stated in SQL (DuckDB dialect), over ``staged_postings``.
+MERGE_COUNTS_SQL = """
+WITH r AS (SELECT * FROM staged_postings WHERE coalesce(job_id, '') <> ''),
+f AS (SELECT keyword_slug, job_id, min(batch_no) AS fb FROM r GROUP BY 1, 2),
+pb AS (SELECT batch_no, keyword_slug, count(*) AS n FROM r GROUP BY 1, 2),
+ap AS (SELECT fb AS batch_no, keyword_slug, count(*) AS a FROM f GROUP BY 1, 2)
+SELECT batch_no, keyword_slug, coalesce(a, 0) AS appended, n - coalesce(a, 0) AS updated,
+       CAST(sum(coalesce(a, 0)) OVER (PARTITION BY keyword_slug ORDER BY batch_no) AS BIGINT) AS total
+FROM pb LEFT JOIN ap USING (batch_no, keyword_slug)
+"""

@@ -361,3 +361,24 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     for df in out[1:]:
         result = result.unionByName(df)
     return result
+
+
+# The loader's insertion rule stated in SQL (DuckDB dialect), over ``staged_postings``: the
+# last version of each (slug, job_id) per batch, the first batch's version per key, and the
+# first of those per job_id in offer order (batch, slug's first seq in it, first_seq).
+INSERTED_POSTINGS_CTE = """
+WITH r AS (SELECT * FROM staged_postings WHERE coalesce(job_id, '') <> ''),
+v AS (SELECT *, min(seq) OVER (PARTITION BY keyword_slug, job_id, batch_no) AS min_seq,
+             row_number() OVER (PARTITION BY keyword_slug, job_id, batch_no ORDER BY seq DESC) AS rn FROM r),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no) AS k
+           FROM v WHERE rn = 1),
+slug_order AS (SELECT batch_no, keyword_slug, min(seq) AS slug_seq FROM r GROUP BY 1, 2),
+ranked AS (SELECT f.*, row_number() OVER (PARTITION BY f.job_id
+                                           ORDER BY f.batch_no, o.slug_seq, f.keyword_slug, f.min_seq) AS w
+           FROM firsts f JOIN slug_order o USING (batch_no, keyword_slug) WHERE f.k = 1),
+inserted AS (SELECT * FROM ranked WHERE w = 1)
+"""
+
+FACT_INSERT_NEW_SQL = INSERTED_POSTINGS_CTE + """
+SELECT job_id, batch_no, keyword_slug, min_seq AS first_seq, title, scraped_at FROM inserted
+"""
