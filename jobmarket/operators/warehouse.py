@@ -158,6 +158,12 @@ class Warehouse:
                 .select("job_id", "w.*")
                 .persist(StorageLevel.MEMORY_AND_DISK))
 
+    def release(self) -> None:
+        """Drop the persisted intermediates once every table of this load has been used."""
+        for name in ("versions", "inserted"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
+
     def fact_insert_new(self) -> DataFrame:
         return self.inserted.select("job_id", "batch_no", "keyword_slug", "first_seq", "title", "scraped_at")
 

@@ -39,7 +39,8 @@ def envelope_summary(log: DataFrame) -> DataFrame:
 
 
 def write_envelopes(log: DataFrame, path: str, last_updated: str) -> None:
-    """Write one UTF-8 JSON envelope ``{metadata, jobs}`` per keyword slug.
+    """Write one UTF-8 JSON envelope ``{metadata, jobs}`` per keyword slug into a new folder
+    ``path`` (an existing folder is refused, never replaced).
 
     Each file is assembled from lines: the metadata header, one line per job in first-arrival
     order, and the closing brackets. Lines are streamed through a sort within one task per
@@ -64,7 +65,7 @@ def write_envelopes(log: DataFrame, path: str, last_updated: str) -> None:
                             F.lit(0).cast("long").alias("s"), F.lit("]}").alias("line"))
     (header.unionByName(jobs).unionByName(footer)
      .repartition("keyword_slug").sortWithinPartitions("keyword_slug", "part", "b", "s")
-     .select("keyword_slug", "line").write.mode("overwrite").partitionBy("keyword_slug").text(path))
+     .select("keyword_slug", "line").write.mode("errorifexists").partitionBy("keyword_slug").text(path))
 
 
 # -- warehouse ------------------------------------------------------------------------------
@@ -146,3 +147,50 @@ def register_views(stored: StoredWarehouse) -> dict[str, DataFrame]:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return {**objects, **views}
+
+
+# -- state tables and run log ---------------------------------------------------------------
+
+
+def write_staging_batch(rows: DataFrame, path: str, batch_no: int) -> None:
+    """Write one batch of cleaned rows as its own partition ``batch_no=<n>`` of the staging
+    log; a retry of the batch rewrites only that partition."""
+    rows.drop("batch_no").write.mode("overwrite").parquet(f"{path}/batch_no={batch_no}")
+
+
+def write_state_by_slug(state: DataFrame, path: str) -> None:
+    """Write a merged state (raw or staging) partitioned by keyword slug into a new folder."""
+    state.write.mode("errorifexists").partitionBy("keyword_slug").parquet(path)
+
+
+def write_raw_envelopes(state: DataFrame, path: str, last_updated: str, source: str = "jobs.example.com") -> None:
+    """Write the raw state as one JSON envelope per keyword slug with totals and merge
+    counters (jobs in first-arrival order, by ``first_seen_at``)."""
+    fields = ["job_id", "title", "company", "location", "job_type", "experience", "skills", "posted_date", "url",
+              "scraped_at", "keyword"]
+    summary = state.groupBy("keyword_slug").agg(
+        F.max_by("keyword", "first_seen_at").alias("keyword"), F.count(F.lit(1)).alias("total_jobs"),
+        F.count_if(F.col("versions") == 1).alias("appended_count"),
+        F.sum(F.col("versions") - 1).alias("updated_count"), F.min("first_seen_at").alias("first"))
+    meta = F.struct("keyword", "total_jobs", F.lit(last_updated).alias("last_updated"),
+                    F.col("updated_count").cast("long").alias("updated_count"),
+                    F.col("appended_count").cast("long").alias("appended_count"), F.lit(source).alias("source"))
+    header = summary.select("keyword_slug", F.lit(0).alias("part"), F.lit("").alias("k1"), F.lit("").alias("k2"),
+                            F.concat(F.lit('{"metadata": '), F.to_json(meta), F.lit(', "jobs": [')).alias("line"))
+    job = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
+    first_key = F.struct("first_seen_at", "job_id")
+    firsts = state.groupBy("keyword_slug").agg(F.min(first_key).alias("f"))
+    jobs = (state.join(firsts, "keyword_slug")
+            .select("keyword_slug", F.lit(1).alias("part"), F.col("first_seen_at").alias("k1"),
+                    F.coalesce("job_id", F.lit("")).alias("k2"),
+                    F.concat(F.when(first_key == F.col("f"), F.lit("")).otherwise(F.lit(",")), job).alias("line")))
+    footer = summary.select("keyword_slug", F.lit(2).alias("part"), F.lit("").alias("k1"), F.lit("").alias("k2"),
+                            F.lit("]}").alias("line"))
+    (header.unionByName(jobs).unionByName(footer)
+     .repartition("keyword_slug").sortWithinPartitions("keyword_slug", "part", "k1", "k2")
+     .select("keyword_slug", "line").write.mode("errorifexists").partitionBy("keyword_slug").text(path))
+
+
+def append_runs(summary: DataFrame, path: str, succeeded: bool) -> None:
+    """Append run summary rows to the runs table, also after a failed run."""
+    summary.withColumn("succeeded", F.lit(succeeded)).write.mode("append").parquet(path)

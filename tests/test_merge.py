@@ -67,3 +67,30 @@ def test_raw_merges(spark):
     partial = {(r["keyword_slug"], r["job_id"]): r for r in M.refresh_columns(raw).collect()}
     assert partial[("data_engineer", "a")]["title"] == "T1"
     assert partial[("data_engineer", "a")]["skills"] == ["y"]
+
+
+def test_state_writers(spark, small_dir, tmp_path):
+    import json
+    from jobmarket.operators import crawl
+    from jobmarket.sources import sinks
+    raw = inputs.raw_postings(spark, small_dir)
+    state = M.upsert_raw(raw)
+    sinks.write_state_by_slug(state, str(tmp_path / "raw_state"))
+    back = spark.read.parquet(str(tmp_path / "raw_state"))
+    assert back.count() == state.count()
+    log = inputs.staged_postings(spark, small_dir)
+    for n in (1, 2):
+        sinks.write_staging_batch(log.filter(F.col("batch_no") == n), str(tmp_path / "log"), n)
+    sinks.write_staging_batch(log.filter(F.col("batch_no") == 2), str(tmp_path / "log"), 2)
+    assert spark.read.parquet(str(tmp_path / "log")).count() == log.filter("batch_no <= 2").count()
+    envelope_state = state.withColumn("first_seen_at", F.col("scraped_at"))
+    sinks.write_raw_envelopes(envelope_state, str(tmp_path / "raw_files"), "2027-01-01T00:00:00+00:00")
+    import glob
+    files = glob.glob(str(tmp_path / "raw_files" / "*" / "*.txt"))
+    total = 0
+    for f in files:
+        doc = json.load(open(f, encoding="utf-8"))
+        assert doc["metadata"]["total_jobs"] == len(doc["jobs"])
+        total += len(doc["jobs"])
+    assert total == state.count()
+    assert set(crawl.RAW_FIELDS) == set(json.load(open(files[0], encoding="utf-8"))["jobs"][0])
