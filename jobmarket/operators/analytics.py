@@ -309,3 +309,25 @@ TOP_COMPANIES_SQL = INSERTED_POSTINGS_CTE + """
 SELECT CASE WHEN coalesce(company, '') = '' THEN 'Unknown' ELSE company END AS company_name, count(*) AS job_count
 FROM inserted GROUP BY 1
 """
+
+_SQL_ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
+                 r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
+
+DAILY_TREND_SQL = INSERTED_POSTINGS_CTE.rstrip() + f""",
+dated AS (SELECT coalesce(CASE WHEN regexp_full_match(scraped_at, '{_SQL_ISO_DATE}')
+                               THEN try_cast(left(scraped_at, 10) AS DATE) END,
+                          DATE '2026-09-01' + (batch_no - 1)) AS full_date FROM inserted)
+SELECT full_date, dayname(full_date) AS day_name, count(*) AS jobs_scraped FROM dated GROUP BY 1
+"""
+
+POSTING_AGE_HISTOGRAM_SQL = INSERTED_POSTINGS_CTE.rstrip() + """,
+buckets AS (SELECT * FROM (VALUES ('0'), ('1-6'), ('7-13'), ('14-29'), ('30-59'), ('60+'), ('unknown')) t(bucket)),
+counted AS (SELECT CASE WHEN days_ago IS NULL THEN 'unknown' WHEN days_ago <= 0 THEN '0' WHEN days_ago <= 6 THEN '1-6'
+                        WHEN days_ago <= 13 THEN '7-13' WHEN days_ago <= 29 THEN '14-29'
+                        WHEN days_ago <= 59 THEN '30-59' ELSE '60+' END AS bucket, count(*) AS n
+            FROM inserted GROUP BY 1)
+SELECT bucket, coalesce(n, 0) AS postings,
+       CASE WHEN (SELECT count(*) FROM inserted) > 0 THEN coalesce(n, 0) / (SELECT count(*) FROM inserted)
+            ELSE 0.0 END AS share
+FROM buckets LEFT JOIN counted USING (bucket)
+"""

@@ -120,3 +120,31 @@ SELECT batch_no, keyword_slug, coalesce(a, 0) AS appended, n - coalesce(a, 0) AS
        CAST(sum(coalesce(a, 0)) OVER (PARTITION BY keyword_slug ORDER BY batch_no) AS BIGINT) AS total
 FROM pb LEFT JOIN ap USING (batch_no, keyword_slug)
 """
+
+# The staging state stated in SQL (DuckDB dialect), over ``staged_postings``.
+UPSERT_STAGING_SQL = """
+WITH r AS (SELECT * FROM staged_postings WHERE coalesce(job_id, '') <> ''),
+o AS (SELECT *, row_number() OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no DESC, seq DESC) AS rn,
+             first_value(batch_no) OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no, seq) AS first_batch_no,
+             first_value(seq) OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no, seq) AS first_seq,
+             max(batch_no) OVER (PARTITION BY keyword_slug, job_id) AS last_batch_no
+      FROM r)
+SELECT keyword_slug, job_id, url, keyword, title, company, job_type, location_raw, location_city, skills, skills_count,
+       experience_label, experience_min, experience_max, days_ago, posted_date_raw, scraped_at, cleaned_at,
+       first_batch_no, first_seq, last_batch_no
+FROM o WHERE rn = 1
+"""
+
+# The raw state stated in SQL (DuckDB dialect), over ``raw_postings``.
+UPSERT_RAW_SQL = """
+WITH r AS (SELECT *, CASE WHEN coalesce(keyword, '') = '' THEN 'unknown'
+                          ELSE trim(regexp_replace(lower(keyword), '[^a-z0-9]+', '_', 'g'), '_') END AS keyword_slug
+           FROM raw_postings),
+o AS (SELECT *, row_number() OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no DESC, seq DESC) AS rn,
+             first_value(seq) OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no, seq) AS first_seq,
+             count(*) OVER (PARTITION BY keyword_slug, job_id) AS versions
+      FROM r)
+SELECT keyword_slug, job_id, title, company, location, job_type, experience, skills, posted_date, url, scraped_at,
+       keyword, first_seq, versions
+FROM o WHERE rn = 1
+"""
