@@ -112,3 +112,14 @@ def load_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.coalesce("n", F.lit(0)) - F.coalesce("inserted", F.lit(0))).cast("long").alias("skipped"),
                     "error")
             .orderBy("file_name"))
+
+
+def publish_files(files: DataFrame, bootstrap_servers: str | None = None, path: str | None = None):
+    """Publish every job of the readable raw files as keyed messages (Kafka, or message
+    files at ``path``) and return (published count, unreadable files). A file that is empty,
+    truncated or lacks jobs publishes nothing and is reported; a failed send fails the job."""
+    out = published_messages(files)
+    messages.publish(out.select("key", "value"), messages.RAW_TOPIC, bootstrap_servers=bootstrap_servers, path=path)
+    parsed = E.parsed(files, "raw")
+    unreadable = parsed.filter(F.col("doc").isNull() | F.col("jobs").isNull()).select("file_name")
+    return out.count(), unreadable

@@ -226,3 +226,8 @@ def sink_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     objects = register_views(read_warehouse(spark, path))
     rows = [(name, "view" if name.startswith("vw_") else "table", df.count()) for name, df in objects.items()]
     return spark.createDataFrame(rows, "object string, kind string, row_count bigint")
+
+
+def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids shared by two natural keys of one entity (expected to be empty)."""
+    return warehouse(spark, data_dir).key_collisions()

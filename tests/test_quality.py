@@ -53,3 +53,14 @@ def test_scan_raw_keeps_string_skills(spark):
     rows = E.scan_raw(files(spark, [("f.json", doc)])).orderBy("position").collect()
     assert rows[0]["skills"] == ["x", "y"] and rows[0]["title"] is None
     assert rows[1]["skills"] is None and rows[1]["position"] == 1
+
+
+def test_publish_files(spark, tmp_path):
+    from jobmarket.plans.files import publish_files
+    docs = [("a.json", json.dumps({"jobs": [job(job_id="a"), job(job_id="")]})), ("b.json", "{"),
+            ("c.json", json.dumps({"metadata": {}}))]
+    count, unreadable = publish_files(files(spark, docs), path=str(tmp_path / "topic"))
+    assert count == 2
+    assert sorted(r["file_name"] for r in unreadable.collect()) == ["b.json", "c.json"]
+    written = spark.read.parquet(str(tmp_path / "topic")).collect()
+    assert sorted((r["key"] or b"") for r in written) == [b"", b"a"]
