@@ -131,9 +131,12 @@ def skills_by_keyword(wh: Warehouse, k: int = 10) -> DataFrame:
     postings = kw.groupBy("keyword").agg(_count().alias("postings"))
     pairs = (wh.bridge.join(kw, "posting_id").groupBy("keyword", "skill_id").agg(_count().alias("job_count"))
              .join(_skill_names(wh), "skill_id"))
-    ranked = _top_k(pairs, "keyword", k).join(postings, "keyword")
-    return ranked.select("keyword", "rank", "skill_name", "job_count",
-                         (F.col("job_count") / F.col("postings")).cast("double").alias("share"))
+    ranked = _top_k(pairs, "keyword", k).alias("r")
+    # A NULL keyword is a group of its own, so the join to its posting count is null-safe.
+    totals = postings.alias("t")
+    return (ranked.join(totals, F.col("r.keyword").eqNullSafe(F.col("t.keyword")))
+            .select(F.col("r.keyword").alias("keyword"), "rank", "skill_name", "job_count",
+                    (F.col("job_count") / F.col("postings")).cast("double").alias("share")))
 
 
 def skills_by_level(wh: Warehouse, k: int = 10) -> DataFrame:
