@@ -23,18 +23,20 @@ def location_city(location: Column | str) -> Column:
     value starting with 'remote' in any case gives 'Remote'. Otherwise the value is split on
     commas, each segment stripped, every 'egypt' segment dropped, and the last one left is
     the city; with none left, the stripped input is returned.
+
+    Only the last remaining segment matters, so trailing 'egypt' segments are cut with one
+    regex and the last segment of the rest is taken; if that segment is itself 'egypt', every
+    segment was, and the stripped input is returned.
     """
     raw = col(location)
     s = strip_ws(raw)
-    # Splitting the stripped text on commas with their surrounding white space yields the
-    # stripped segments directly, without a per-segment lambda.
-    segments = F.split(s, f"{WS}*,{WS}*", -1)
-    kept = F.filter(segments, lambda x: F.lower(x) != "egypt")
+    rest = F.regexp_replace(s, f"(?i)(?:{WS}*,{WS}*egypt)+{WS}*$", "")
+    last = strip_ws(F.regexp_extract(rest, r"([^,]*)$", 1))
     return (
         F.when(raw.isNull() | (raw == "") | (F.lower(raw) == "unknown"), F.lit("Unknown"))
         .when(F.startswith(F.lower(s), F.lit("remote")), F.lit("Remote"))
-        .when(F.size(kept) > 0, F.element_at(kept, -1))
-        .otherwise(s)
+        .when(F.lower(last) == "egypt", s)
+        .otherwise(last)
     )
 
 

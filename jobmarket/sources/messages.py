@@ -60,15 +60,20 @@ def publish(messages: DataFrame, topic: str, bootstrap_servers: str | None = Non
 
 
 # -- decoding -----------------------------------------------------------------------------
-def decode_reason(value: Column | str) -> Column:
-    """Why a message value cannot be decoded, or NULL when it decodes to a JSON object."""
+def decode_reason(value: Column | str, parsed: Column | None = None) -> Column:
+    """Why a message value cannot be decoded, or NULL when it decodes to a JSON object.
+
+    ``parsed`` is the value's already parsed document, when the caller has it, so each value
+    is parsed once. A document that parsed is an object exactly when its text starts, after
+    JSON white space, with '{'.
+    """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    parsed = F.try_parse_json(text)
+    doc = parsed if parsed is not None else F.try_parse_json(text)
     return (F.when(v.isNull(), F.lit("null_value"))
             .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-            .when(parsed.isNull(), F.lit("invalid_json"))
-            .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object")))
+            .when(doc.isNull(), F.lit("invalid_json"))
+            .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit("not_object")))
 
 
 def string_member(doc: Column, name: str) -> Column:
