@@ -189,8 +189,9 @@ def _mentions_by_date(wh: Warehouse) -> DataFrame:
 def rising_skills(wh: Warehouse, split=None, min_mentions: int = 20) -> DataFrame:
     """Skills whose share of mentions grew most from before ``split`` to on/after it."""
     per = _mentions_by_date(wh)
-    split_col = (F.lit(split).cast("date") if split is not None
-                 else F.date_sub(wh.dim_date.select(F.max("full_date")).scalar(), 29))
+    latest = (wh.fact.join(wh.dim_date.select(F.col("date_id").alias("scraped_date_id"), "full_date"), "scraped_date_id")
+              .select(F.max("full_date")).scalar())
+    split_col = F.lit(split).cast("date") if split is not None else F.date_sub(latest, 29)
     after = F.col("full_date") >= split_col
     per_skill = per.groupBy("skill_id").agg(
         F.sum(F.when(~after, F.col("n")).otherwise(0)).cast("long").alias("before_mentions"),

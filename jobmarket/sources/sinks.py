@@ -194,3 +194,55 @@ def write_raw_envelopes(state: DataFrame, path: str, last_updated: str, source:
 def append_runs(summary: DataFrame, path: str, succeeded: bool) -> None:
     """Append run summary rows to the runs table, also after a failed run."""
     summary.withColumn("succeeded", F.lit(succeeded)).write.mode("append").parquet(path)
+
+
+# -- batch-by-batch warehouse --------------------------------------------------------------
+
+BATCHED_TABLES = ("dim_date", "dim_company", "dim_location", "dim_experience", "dim_skill",
+                  "fact_job_postings", "bridge_job_skill")
+
+
+def _batched(wh: Warehouse) -> dict[str, DataFrame]:
+    """Each table with ``batch_no``: the batch whose load first wrote the row."""
+    return {"dim_date": wh.dim_date, "dim_company": wh.dim_company, "dim_location": wh.dim_location,
+            "dim_experience": wh.dim_experience, "dim_skill": wh.dim_skill, "fact_job_postings": wh.fact,
+            "bridge_job_skill": wh.bridge}
+
+
+def write_warehouse_batches(wh: Warehouse, path: str) -> list[int]:
+    """Write the batches of the staging log that are not yet committed, and commit them.
+
+    Every table is partitioned by ``batch_no``; a batch's partitions are written with dynamic
+    overwrite, so a retried batch rewrites only its own partitions. A batch becomes visible
+    to ``read_warehouse_batches`` only when its row is appended to ``_batches`` after all
+    seven tables are written. Committed batches are skipped, so loading again inserts nothing.
+    Returns the batches committed by this call.
+    """
+    spark = wh.spark
+    commits = f"{path}/_batches"
+    if _exists(spark, commits):
+        done = spark.read.parquet(commits).select("batch_no")
+    else:
+        done = spark.createDataFrame([], "batch_no int")
+    # One row per batch: bounded by the number of runs, so broadcasting it is size-safe.
+    done = F.broadcast(done)
+    pending = [r["batch_no"] for r in staging_rows(wh.log).select("batch_no").distinct()
+               .join(done, "batch_no", "left_anti").orderBy("batch_no").collect()]
+    if not pending:
+        return []
+    for name, df in _batched(wh).items():
+        rows = df.filter(F.col("batch_no").isin(pending)) if name != "dim_experience" else \
+            df.filter(F.col("batch_no").isin(pending) | (F.col("batch_no") == 0))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_no").parquet(f"{path}/{name}"))
+    spark.createDataFrame([(b,) for b in pending], "batch_no int").write.mode("append").parquet(commits)
+    return pending
+
+
+def read_warehouse_batches(spark: SparkSession, path: str) -> StoredWarehouse:
+    """The committed batches of a batch-partitioned warehouse (seeds are batch 0)."""
+    done = spark.read.parquet(f"{path}/_batches").select("batch_no").union(spark.range(1).select(F.lit(0).alias("batch_no")))
+    t = {name: spark.read.parquet(f"{path}/{name}").join(F.broadcast(done), "batch_no", "left_semi").drop("batch_no")
+         for name in BATCHED_TABLES}
+    return StoredWarehouse(spark, t["dim_date"], t["dim_company"], t["dim_location"], t["dim_experience"],
+                           t["dim_skill"], t["fact_job_postings"], t["bridge_job_skill"])

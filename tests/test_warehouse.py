@@ -107,3 +107,17 @@ def test_dim_date_attributes(spark):
     assert str(d["full_date"]) == "2027-01-01"
     assert (d["year"], d["week"], d["day_of_week"], d["day_name"], d["is_weekend"]) == (2027, 53, 4, "Friday", False)
     assert d["month_name"] == "January" and d["quarter"] == 1
+
+
+def test_batch_writer_is_idempotent(spark, small_dir, tmp_path):
+    from jobmarket.sources import sinks
+    log = inputs.staged_postings(spark, small_dir)
+    wh = Warehouse(log)
+    path = str(tmp_path / "wh")
+    first = sinks.write_warehouse_batches(wh, path)
+    assert first and sinks.write_warehouse_batches(wh, path) == []
+    stored = sinks.read_warehouse_batches(spark, path)
+    assert stored.fact.count() == wh.fact.count()
+    assert stored.bridge.count() == wh.bridge.count()
+    assert stored.dim_experience.count() == wh.dim_experience.count()
+    assert sorted(A.top_skills(stored).collect()) == sorted(A.top_skills(wh).collect())
