@@ -302,14 +302,15 @@ class Warehouse:
 
 
 # -- constraint checks ------------------------------------------------------------------
+# NOT NULL columns of the warehouse schema (surrogate ids are generated, never offered NULL).
 NOT_NULL = {
-    "dim_date": ["date_id", "full_date", "year", "quarter", "month", "month_name", "week", "day_of_month",
-                 "day_of_week", "day_name", "is_weekend"],
-    "dim_company": ["company_id", "company_name"],
-    "dim_location": ["location_id", "city"],
-    "dim_experience": ["experience_id", "label"],
-    "dim_skill": ["skill_id", "skill_name"],
-    "fact_job_postings": ["posting_id", "job_id", "title"],
+    "dim_date": ["full_date", "year", "quarter", "month", "month_name", "week", "day_of_month", "day_of_week",
+                 "day_name", "is_weekend"],
+    "dim_company": ["company_name"],
+    "dim_location": ["city"],
+    "dim_experience": ["label"],
+    "dim_skill": ["skill_name"],
+    "fact_job_postings": ["job_id", "title"],
     "bridge_job_skill": ["posting_id", "skill_id"],
 }
 UNIQUE = {
