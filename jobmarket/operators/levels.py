@@ -38,7 +38,7 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="level", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01,
                            family="multinomial"),
     ])
 
