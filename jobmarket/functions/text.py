@@ -30,7 +30,7 @@ def _digit_tables() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_DIGITS_FROM, _DIGITS_TO = _digit_tables()
+DIGITS_FROM, DIGITS_TO = _digit_tables()
 
 
 def col(c: Column | str) -> Column:
@@ -45,7 +45,7 @@ def strip_ws(c: Column | str) -> Column:
 def ascii_digits(c: Column | str) -> Column:
     """Map every Unicode decimal digit to its ASCII digit, so ``[0-9]`` and integer
     casts see the same numbers Python's ``\\d`` and ``int`` would."""
-    return F.translate(col(c), _DIGITS_FROM, _DIGITS_TO)
+    return F.translate(col(c), DIGITS_FROM, DIGITS_TO)
 
 
 def blank_to(c: Column | str, default: str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .warehouse import INSERTED_POSTINGS_CTE, Warehouse
+from .warehouse import INSERTED_POSTINGS_CTE, Warehouse, experience_dimension_sql
 
 
 def _count() -> Column:
@@ -335,3 +335,39 @@ SELECT bucket, coalesce(n, 0) AS postings,
             ELSE 0.0 END AS share
 FROM buckets LEFT JOIN counted USING (bucket)
 """
+
+
+LEVEL_SHARE_SQL = INSERTED_POSTINGS_CTE.rstrip() + experience_dimension_sql().rstrip() + """
+SELECT level, count(*) AS postings,
+       CAST(((count(*) * 2000 + (SELECT count(*) FROM inserted)) // (2 * (SELECT count(*) FROM inserted))) / 10.0
+            AS DOUBLE) AS pct
+FROM fact_levels GROUP BY level
+"""
+
+JOBS_BY_EXPERIENCE_SQL = INSERTED_POSTINGS_CTE.rstrip() + experience_dimension_sql().rstrip() + """
+SELECT level, label, min_years, count(*) AS job_count FROM fact_levels GROUP BY 1, 2, 3
+"""
+
+MARKET_KPIS_SQL = INSERTED_POSTINGS_CTE.rstrip() + f""",
+links AS (SELECT DISTINCT job_id, lower(regexp_replace(s, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')) AS skill_name
+          FROM (SELECT job_id, unnest(skills) AS s FROM inserted))
+SELECT NULL::DATE AS date_from, NULL::DATE AS date_to, (SELECT count(*) FROM inserted) AS postings,
+       (SELECT count(DISTINCT CASE WHEN coalesce(company, '') = '' THEN 'Unknown' ELSE company END) FROM inserted)
+           AS companies,
+       (SELECT count(DISTINCT skill_name) FROM links WHERE skill_name <> '') AS skills,
+       (SELECT count(DISTINCT CASE WHEN coalesce(location_city, '') = '' THEN 'Unknown' ELSE location_city END)
+        FROM inserted) AS cities
+"""
+
+RECONCILE_COUNTS_SQL = INSERTED_POSTINGS_CTE.rstrip() + """,
+state AS (SELECT DISTINCT keyword_slug, job_id FROM r),
+per_log AS (SELECT keyword_slug, count(*) AS log_rows, count(*) FILTER (WHERE coalesce(job_id, '') = '') AS blank_ids
+            FROM staged_postings GROUP BY 1),
+per_state AS (SELECT s.keyword_slug, count(*) AS state_rows,
+                     count(*) FILTER (WHERE i.keyword_slug = s.keyword_slug) AS inserted,
+                     count(*) FILTER (WHERE i.keyword_slug <> s.keyword_slug) AS elsewhere
+              FROM state s LEFT JOIN inserted i ON i.job_id = s.job_id GROUP BY 1)
+SELECT keyword_slug, log_rows, blank_ids, coalesce(state_rows, 0) AS state_rows, coalesce(inserted, 0) AS inserted,
+       coalesce(elsewhere, 0) AS elsewhere
+FROM per_log LEFT JOIN per_state USING (keyword_slug)
+"""

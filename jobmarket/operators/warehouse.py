@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import skills as clean_skills
 from ..functions.keys import composite_key, surrogate_key
-from ..functions.text import WS, ascii_digits, blank_to, iso_date, iso_instant, strip_ws
+from ..functions.text import DIGITS_FROM, DIGITS_TO, WS, ascii_digits, blank_to, iso_date, iso_instant, strip_ws
 from .cleaning import CLEANED_FIELDS
 from .merge import merge_counts, staging_rows
 
@@ -389,3 +389,39 @@ inserted AS (SELECT * FROM ranked WHERE w = 1)
 FACT_INSERT_NEW_SQL = INSERTED_POSTINGS_CTE + """
 SELECT job_id, batch_no, keyword_slug, min_seq AS first_seq, title, scraped_at FROM inserted
 """
+
+
+def _sql_value(v) -> str:
+    return "NULL" if v is None else (str(v) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'")
+
+
+def experience_dimension_sql() -> str:
+    """The experience dimension in SQL: the seed rows (from ``EXPERIENCE_SEEDS``) plus every
+    offered label that is not seeded, parsed by the same rules as ``parse_experience_label``."""
+    seeds = ", ".join("(" + ", ".join(_sql_value(v) for v in row) + ")" for row in EXPERIENCE_SEEDS)
+    ws = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]"
+    t = f"translate(label, '{DIGITS_FROM}', '{DIGITS_TO}')"
+    rng, plus, single = r"([0-9]+)-([0-9]+)", r"([0-9]+)\+", f"^([0-9]+){ws}*years?$"
+    lo = (f"TRY_CAST(CASE WHEN regexp_matches({t}, '{rng}') THEN regexp_extract({t}, '{rng}', 1) "
+          f"WHEN regexp_matches({t}, '{plus}') THEN regexp_extract({t}, '{plus}', 1) "
+          f"WHEN regexp_matches({t}, '{single}') THEN regexp_extract({t}, '{single}', 1) END AS INTEGER)")
+    hi = (f"TRY_CAST(CASE WHEN regexp_matches({t}, '{rng}') THEN regexp_extract({t}, '{rng}', 2) "
+          f"WHEN regexp_matches({t}, '{plus}') THEN NULL "
+          f"WHEN regexp_matches({t}, '{single}') THEN regexp_extract({t}, '{single}', 1) END AS INTEGER)")
+    return f""",
+seeds AS (SELECT * FROM (VALUES {seeds}) s(label, min_years, max_years, level)),
+offered_labels AS (SELECT DISTINCT {SQL_EXPERIENCE_LABEL.format(c="experience_label")} AS label FROM v WHERE rn = 1),
+parsed_labels AS (SELECT label, {lo} AS min_years, {hi} AS max_years FROM offered_labels
+                  WHERE label NOT IN (SELECT label FROM seeds)),
+dim_experience AS (SELECT * FROM seeds UNION ALL
+                   SELECT label, min_years, max_years,
+                          CASE WHEN min_years IS NULL THEN 'unknown' WHEN min_years <= 1 THEN 'entry'
+                               WHEN min_years <= 4 THEN 'mid' WHEN min_years <= 7 THEN 'senior' ELSE 'lead' END
+                   FROM parsed_labels),
+fact_levels AS (SELECT i.*, e.level, e.label, e.min_years FROM inserted i
+                JOIN dim_experience e ON e.label = {SQL_EXPERIENCE_LABEL.format(c="i.experience_label")})
+"""
+
+
+SQL_EXPERIENCE_LABEL = ("CASE WHEN {c} IS NULL OR {c} = '' OR lower({c}) IN ('unknown', 'not specified') "
+                        "THEN 'Not specified' ELSE {c} END")
