@@ -56,3 +56,56 @@ def test_replayed_micro_batch_is_idempotent(spark, small_dir, tmp_path):
     once = consumer.staging_state(spark, str(tmp_path / "staging")).drop("cleaned_at").collect()
     writer(batch, 0)
     assert sorted(consumer.staging_state(spark, str(tmp_path / "staging")).drop("cleaned_at").collect()) == sorted(once)
+
+
+def test_audits_match_brute_force(spark, small_dir):
+    import datetime as dt
+    from collections import defaultdict
+
+    msgs = inputs.topic_messages(spark, small_dir)
+    decoded = topic.decoded(msgs).collect()
+    good = topic.with_reason(msgs).filter("reason is null").select("value", "key", "doc").collect()
+    per_file = defaultdict(lambda: [0, set(), set()])
+    for r in good:
+        src = json.loads(r["value"].decode("utf-8")).get("_source_file")
+        per_file[src][0] += 1
+        per_file[src][1].add(bytes(r["value"]))
+        if r["key"] is not None:
+            per_file[src][2].add(bytes(r["key"]))
+    got = {r["_source_file"]: (r["messages"], r["distinct_values"], r["resends"], r["ids"])
+           for r in plans.resend_audit(spark, small_dir).collect()}
+    assert got == {k: (v[0], len(v[1]), v[0] - len(v[1]), len(v[2])) for k, v in per_file.items()}
+
+    lags = defaultdict(list)
+    for r in decoded:
+        s = r["scraped_at"]
+        try:
+            when = dt.datetime.fromisoformat(s) if s else None
+        except ValueError:
+            when = None
+        if when is None or when.tzinfo is None:
+            continue
+        ts = r["timestamp"].replace(tzinfo=dt.timezone.utc)
+        lags[r["keyword"]].append((ts - when).total_seconds())
+    for r in plans.approx_delivery_lag_quantiles(spark, small_dir).collect():
+        values = sorted(lags[r["keyword"]])
+        assert r["n"] == len(values)
+        for q, got_value in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            exact_rank = next(i for i, v in enumerate(values, 1) if i >= q * len(values))
+            rank = sum(1 for v in values if v <= got_value)
+            assert abs(rank - exact_rank) <= max(1, 0.01 * len(values)) or \
+                abs(got_value - values[exact_rank - 1]) <= 0.05 * abs(values[exact_rank - 1])
+
+
+def test_stream_skill_counts_match_batch(spark, small_dir):
+    from collections import Counter
+    from jobmarket.functions.cleaning import skills as clean
+    msgs = inputs.topic_messages(spark, small_dir)
+    rows = topic.decoded(msgs).select("timestamp", clean("skills").alias("s")).collect()
+    counts, last = Counter(), {}
+    for r in rows:
+        for s in r["s"]:
+            counts[s] += 1
+            last[s] = max(last.get(s, r["timestamp"]), r["timestamp"])
+    got = {r["skill"]: (r["messages"], r["last_timestamp"]) for r in plans.stream_skill_counts(spark, small_dir).collect()}
+    assert got == {s: (n, last[s]) for s, n in counts.items()}
