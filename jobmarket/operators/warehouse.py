@@ -425,3 +425,49 @@ fact_levels AS (SELECT i.*, e.level, e.label, e.min_years FROM inserted i
 
 SQL_EXPERIENCE_LABEL = ("CASE WHEN {c} IS NULL OR {c} = '' OR lower({c}) IN ('unknown', 'not specified') "
                         "THEN 'Not specified' ELSE {c} END")
+
+
+@dataclass
+class BatchLoad(Warehouse):
+    """One staging batch loaded on top of an existing warehouse, without reading history.
+
+    A posting can only be inserted by a staging key that is new in the batch: an older key was
+    offered when it first arrived, so its job_id is in the fact already, inserted or skipped.
+    The batch therefore needs only its own rows (``log``), the keys staged before it
+    (``known_keys``: keyword_slug, job_id) and the job_ids already in the fact
+    (``loaded_ids``). Dimension rows are the batch's values; the writer keeps those not
+    yet committed.
+    """
+
+    batch_no: int = 0
+    known_keys: DataFrame | None = None
+    loaded_ids: DataFrame | None = None
+
+    @cached_property
+    def inserted(self) -> DataFrame:
+        new = (self.versions.join(self.known_keys, ["keyword_slug", "job_id"], "left_anti")
+               .withColumnRenamed("min_seq", "first_seq"))
+        slug_order = (staging_rows(self.log).groupBy("batch_no", "keyword_slug")
+                      .agg(F.min("seq").alias("slug_seq")))
+        offer = F.struct("slug_seq", "keyword_slug", "first_seq")
+        cols = ["batch_no", "keyword_slug", "first_seq", *_FIELDS]
+        return (new.join(slug_order, ["batch_no", "keyword_slug"])
+                .groupBy("job_id").agg(F.min_by(F.struct(*cols), offer).alias("w")).select("job_id", "w.*")
+                .join(self.loaded_ids, "job_id", "left_anti")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+
+    def load_report(self) -> DataFrame:
+        """Inserted and skipped per slug of the batch; a slug offers all its staged keys."""
+        batch_keys = staging_rows(self.log).select("keyword_slug", "job_id").distinct()
+        slugs = batch_keys.select("keyword_slug").distinct()
+        before = (self.known_keys.join(slugs, "keyword_slug", "left_semi").groupBy("keyword_slug")
+                  .agg(F.count(F.lit(1)).alias("known")))
+        added = (batch_keys.join(self.known_keys, ["keyword_slug", "job_id"], "left_anti").groupBy("keyword_slug")
+                 .agg(F.count(F.lit(1)).alias("added")))
+        inserted = self.inserted.groupBy("keyword_slug").agg(F.count(F.lit(1)).alias("inserted"))
+        total = F.coalesce("known", F.lit(0)) + F.coalesce("added", F.lit(0))
+        return (slugs.join(before, "keyword_slug", "left").join(added, "keyword_slug", "left")
+                .join(inserted, "keyword_slug", "left")
+                .select(F.lit(self.batch_no).alias("batch_no"), "keyword_slug",
+                        F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
+                        (total - F.coalesce("inserted", F.lit(0))).cast("long").alias("skipped")))

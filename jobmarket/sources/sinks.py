@@ -239,10 +239,38 @@ def write_warehouse_batches(wh: Warehouse, path: str) -> list[int]:
     return pending
 
 
-def read_warehouse_batches(spark: SparkSession, path: str) -> StoredWarehouse:
-    """The committed batches of a batch-partitioned warehouse (seeds are batch 0)."""
+def read_warehouse_batches(spark: SparkSession, path: str, before: int | None = None) -> StoredWarehouse:
+    """The committed batches of a batch-partitioned warehouse (seeds are batch 0); with
+    ``before``, only the committed batches numbered below it."""
     done = spark.read.parquet(f"{path}/_batches").select("batch_no").union(spark.range(1).select(F.lit(0).alias("batch_no")))
+    if before is not None:
+        done = done.filter(F.col("batch_no") < before)
     t = {name: spark.read.parquet(f"{path}/{name}").join(F.broadcast(done), "batch_no", "left_semi").drop("batch_no")
          for name in BATCHED_TABLES}
     return StoredWarehouse(spark, t["dim_date"], t["dim_company"], t["dim_location"], t["dim_experience"],
                            t["dim_skill"], t["fact_job_postings"], t["bridge_job_skill"])
+
+
+def write_batch_load(load, path: str) -> None:
+    """Append one ``BatchLoad`` to a batch-partitioned warehouse and commit it.
+
+    Dimension rows whose natural key is already committed are dropped (anti join on the key);
+    fact and bridge rows are new by construction. The batch's partitions are written with
+    dynamic overwrite (a retry rewrites only them), then ``batch_no`` is appended to
+    ``_batches``, after all seven tables.
+    """
+    spark = load.spark
+    # Only batches before this one count as existing, so a retry of the batch rewrites its rows.
+    committed = read_warehouse_batches(spark, path, load.batch_no) if _exists(spark, f"{path}/_batches") else None
+    existing = {} if committed is None else {
+        "dim_date": committed.dim_date, "dim_company": committed.dim_company, "dim_location": committed.dim_location,
+        "dim_experience": committed.dim_experience, "dim_skill": committed.dim_skill}
+    for name, df in _batched(load).items():
+        rows = df.withColumn("batch_no", F.when(F.col("batch_no") == 0, F.lit(0)).otherwise(F.lit(load.batch_no)))
+        if name in existing:
+            rows = rows.join(existing[name].select(*TABLE_KEYS[name]), TABLE_KEYS[name], "left_anti")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_no").parquet(f"{path}/{name}"))
+    done = spark.read.parquet(f"{path}/_batches") if _exists(spark, f"{path}/_batches") else None
+    if done is None or done.filter(F.col("batch_no") == load.batch_no).limit(1).count() == 0:
+        spark.createDataFrame([(load.batch_no,)], "batch_no int").write.mode("append").parquet(f"{path}/_batches")

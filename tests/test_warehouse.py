@@ -121,3 +121,34 @@ def test_batch_writer_is_idempotent(spark, small_dir, tmp_path):
     assert stored.bridge.count() == wh.bridge.count()
     assert stored.dim_experience.count() == wh.dim_experience.count()
     assert sorted(A.top_skills(stored).collect()) == sorted(A.top_skills(wh).collect())
+
+
+def test_batch_loads_equal_full_load(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from jobmarket.operators.warehouse import BatchLoad
+    from jobmarket.sources import sinks
+    full_log = inputs.staged_postings(spark, small_dir)
+    batches = [r[0] for r in full_log.select("batch_no").distinct().orderBy("batch_no").limit(12).collect()]
+    log = full_log.filter(F.col("batch_no") <= batches[-1])
+    path = str(tmp_path / "wh")
+    reports = []
+    for n in batches:
+        known = log.filter(F.col("batch_no") < n).filter("job_id != ''").select("keyword_slug", "job_id").distinct()
+        try:
+            loaded = sinks.read_warehouse_batches(spark, path, before=n).fact.select("job_id")
+        except Exception:
+            loaded = spark.createDataFrame([], "job_id string")
+        load = BatchLoad(log.filter(F.col("batch_no") == n), batch_no=n, known_keys=known, loaded_ids=loaded)
+        sinks.write_batch_load(load, path)
+        if n == batches[0]:
+            sinks.write_batch_load(load, path)
+        reports += load.load_report().collect()
+    full = Warehouse(log)
+    stored = sinks.read_warehouse_batches(spark, path)
+    for got, want in ((stored.fact, full.fact.drop("batch_no")), (stored.bridge, full.bridge.drop("batch_no")),
+                      (stored.dim_company, full.dim_company.drop("batch_no")),
+                      (stored.dim_date, full.dim_date.drop("batch_no")),
+                      (stored.dim_experience, full.dim_experience.drop("batch_no")),
+                      (stored.dim_skill, full.dim_skill.drop("batch_no"))):
+        assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+    assert sorted(tuple(r) for r in reports) == sorted(tuple(r) for r in full.load_report().collect())
