@@ -96,7 +96,7 @@ def drain(spark: SparkSession, messages: DataFrame, run: str, max_messages: int
     """
     progress = f"{run}/progress"
     try:
-        done = spark.read.parquet(progress)
+        done = spark.read.parquet(progress).groupBy("partition").agg(F.max("consumed").alias("consumed"))
         backlog = (messages.join(done, "partition", "left")
                    .filter(F.col("consumed").isNull() | (F.col("offset") > F.col("consumed"))).drop("consumed"))
     except Exception:
@@ -104,11 +104,15 @@ def drain(spark: SparkSession, messages: DataFrame, run: str, max_messages: int
     ordered = backlog.orderBy("timestamp", "partition", "offset")
     batch = ordered.limit(max_messages) if max_messages is not None else ordered
     batch = batch.checkpoint()
-    S.StagingBatchWriter(f"{run}/staging", f"{run}/quarantine")(batch, 0)
+    try:
+        batch_id = spark.read.parquet(f"{run}/staging").agg(F.max("batch_id")).first()[0] + 1
+    except Exception:
+        batch_id = 0
+    S.StagingBatchWriter(f"{run}/staging", f"{run}/quarantine")(batch, batch_id)
     (batch.groupBy("partition").agg(F.max("offset").alias("consumed"))
      .write.mode("append").parquet(progress))
     read = batch.count()
-    quarantined = spark.read.parquet(f"{run}/quarantine").count()
+    quarantined = spark.read.parquet(f"{run}/quarantine").filter(F.col("batch_id") == batch_id).count()
     staged = S.staging_state(spark, f"{run}/staging").count()
     remaining = backlog.count() - read
     return spark.createDataFrame(

@@ -38,8 +38,13 @@ def test_drain_with_cap_then_resume(spark, small_dir, tmp_path):
     first = topic_jobs.drain(spark, messages, run, max_messages=10).first()
     assert (first["messages_read"], first["stopped_by"]) == (10, "max")
     assert first["decoded"] + first["quarantined"] == 10
-    second = topic_jobs.drain(spark, messages, run).first()
-    assert second["messages_read"] == total - 10 and second["stopped_by"] == "idle"
+    second = topic_jobs.drain(spark, messages, run, max_messages=15).first()
+    assert (second["messages_read"], second["stopped_by"]) == (15, "max")
+    third = topic_jobs.drain(spark, messages, run).first()
+    assert third["decoded"] + third["quarantined"] == third["messages_read"]
+    assert third["messages_read"] == total - 25 and third["stopped_by"] == "idle"
+    assert third["staged_rows"] == topic_jobs.stream_to_staging(spark, small_dir).count()
+    assert topic_jobs.drain(spark, messages, run).first()["messages_read"] == 0
 
 
 def test_constraint_violations_are_counted(spark, small_dir):
