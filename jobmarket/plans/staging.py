@@ -212,7 +212,7 @@ def sink_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     from ..sources.sinks import envelope_summary, write_envelopes
     log = staged_postings(spark, data_dir)
     last = log.agg(F.max("cleaned_at")).first()[0]
-    write_envelopes(log, out_dir or run_folder(spark, "envelopes"), last or "")
+    write_envelopes(log, out_dir or f"{run_folder(spark, 'envelopes')}/files", last or "")
     return envelope_summary(log)
 
 
