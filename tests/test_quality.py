@@ -48,6 +48,7 @@ def test_gate_and_report(spark):
 
 
 def test_scan_raw_keeps_string_skills(spark):
+    # A document made up for the test, with non-string skill items.
     doc = json.dumps({"jobs": [{"job_id": "a", "skills": ["x", 7, None, "y"], "title": None},
                                {"job_id": "b", "skills": "python"}]})
     rows = E.scan_raw(files(spark, [("f.json", doc)])).orderBy("position").collect()
@@ -57,6 +58,7 @@ def test_scan_raw_keeps_string_skills(spark):
 
 def test_publish_files(spark, tmp_path):
     from jobmarket.plans.files import publish_files
+    # Files made up for the test: one readable, one truncated, one without a jobs list.
     docs = [("a.json", json.dumps({"jobs": [job(job_id="a"), job(job_id="")]})), ("b.json", "{"),
             ("c.json", json.dumps({"metadata": {}}))]
     count, unreadable = publish_files(files(spark, docs), path=str(tmp_path / "topic"))
