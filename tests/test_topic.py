@@ -109,3 +109,20 @@ def test_stream_skill_counts_match_batch(spark, small_dir):
             last[s] = max(last.get(s, r["timestamp"]), r["timestamp"])
     got = {r["skill"]: (r["messages"], r["last_timestamp"]) for r in plans.stream_skill_counts(spark, small_dir).collect()}
     assert got == {s: (n, last[s]) for s, n in counts.items()}
+
+
+def test_micro_batching_does_not_change_staging(spark, small_dir, tmp_path):
+    msgs = inputs.topic_messages(spark, small_dir)
+    top = msgs.agg(F.max("offset")).first()[0]
+    source = str(tmp_path / "topic")
+    step = top // 4 + 1
+    for lo in range(0, top + 1, step):
+        msgs.filter((F.col("offset") >= lo) & (F.col("offset") < lo + step)).write.mode("append").parquet(source)
+    run = tmp_path / "run"
+    consumer.run_to_staging(spark, source, str(run / "staging"), str(run / "quarantine"), str(run / "checkpoint"))
+    batches = spark.read.parquet(str(run / "staging")).select("batch_id").distinct().count()
+    assert batches >= 4
+    cols = ["keyword_slug", "job_id", "title", "skills", "last_partition", "last_offset"]
+    many = sorted(tuple(r) for r in consumer.staging_state(spark, str(run / "staging")).select(*cols).collect())
+    one = sorted(tuple(r) for r in plans.stream_to_staging(spark, small_dir).select(*cols).collect())
+    assert many == one
