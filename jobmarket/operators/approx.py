@@ -19,26 +19,27 @@ from .warehouse import Warehouse
 EXACT_BELOW = 1000
 
 
-def _hybrid(values: DataFrame, column: str, rsd: float) -> F.Column:
-    est = F.approx_count_distinct(column, rsd)
-    exact = F.count_distinct(column)
-    return F.when(est < EXACT_BELOW, exact).otherwise(est).cast("double")
+def _estimate(values: DataFrame, column: str, rsd: float) -> float:
+    """HyperLogLog++ estimate of the distinct values of ``column``; only when the estimate is
+    small (where an exact count is cheap: few distinct keys per task) is the exact count run
+    instead, as a separate job, so a large range never pays for an exact distinct."""
+    est = values.select(F.approx_count_distinct(column, rsd)).first()[0] or 0
+    if est < EXACT_BELOW:
+        return float(values.select(F.count_distinct(column)).first()[0] or 0)
+    return float(est)
 
 
 def approx_market_kpis(wh: Warehouse, date_from=None, date_to=None, rsd: float = 0.01) -> DataFrame:
     facts = _fact_in_range(wh, date_from, date_to)
-    postings = facts.select(F.count(F.lit(1))).scalar()
-    companies = facts.select(_hybrid(facts, "company_id", rsd)).scalar()
-    skills_df = wh.bridge.join(facts.select("posting_id"), "posting_id", "left_semi")
-    skills = skills_df.select(_hybrid(skills_df, "skill_id", rsd)).scalar()
-    cities_df = wh.dim_location.join(facts.select("location_id").distinct(), "location_id", "left_semi")
-    cities = cities_df.select(_hybrid(cities_df, "city", rsd)).scalar()
-    return wh.spark.range(1).select(
-        F.lit(date_from).cast("date").alias("date_from"), F.lit(date_to).cast("date").alias("date_to"),
-        postings.cast("long").alias("postings"),
-        F.least(companies, postings.cast("double")).alias("companies"),
-        skills.alias("skills"),
-        F.least(cities, postings.cast("double")).alias("cities"))
+    postings = facts.select(F.count(F.lit(1))).first()[0]
+    companies = _estimate(facts, "company_id", rsd)
+    skills = _estimate(wh.bridge.join(facts.select("posting_id"), "posting_id", "left_semi"), "skill_id", rsd)
+    cities = _estimate(wh.dim_location.join(facts.select("location_id").distinct(), "location_id", "left_semi"),
+                       "city", rsd)
+    row = (date_from, date_to, postings, min(companies, float(postings)), skills, min(cities, float(postings)))
+    return (wh.spark.createDataFrame([row], "date_from string, date_to string, postings bigint, companies double, "
+                                            "skills double, cities double")
+            .withColumn("date_from", F.col("date_from").cast("date")).withColumn("date_to", F.col("date_to").cast("date")))
 
 
 def approx_top_skills(wh: Warehouse, phi: float = 0.01, epsilon: float = 0.001) -> DataFrame:
