@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .analytics import _fact_in_range
 from .warehouse import Warehouse
 
-# Below this estimate the exact distinct count is computed as well (it is cheap there).
+# Below this estimate the exact distinct count is computed instead (it is cheap there).
 EXACT_BELOW = 1000
 
 
@@ -36,7 +36,8 @@ def approx_market_kpis(wh: Warehouse, date_from=None, date_to=None, rsd: float =
     skills = _estimate(wh.bridge.join(facts.select("posting_id"), "posting_id", "left_semi"), "skill_id", rsd)
     cities = _estimate(wh.dim_location.join(facts.select("location_id").distinct(), "location_id", "left_semi"),
                        "city", rsd)
-    row = (date_from, date_to, postings, min(companies, float(postings)), skills, min(cities, float(postings)))
+    as_text = (lambda d: None if d is None else str(d))
+    row = (as_text(date_from), as_text(date_to), postings, min(companies, float(postings)), skills, min(cities, float(postings)))
     return (wh.spark.createDataFrame([row], "date_from string, date_to string, postings bigint, companies double, "
                                             "skills double, cities double")
             .withColumn("date_from", F.col("date_from").cast("date")).withColumn("date_to", F.col("date_to").cast("date")))
