@@ -29,6 +29,10 @@ def _estimate(values: DataFrame, column: str, rsd: float) -> float:
     return float(est)
 
 
+def _as_text(d) -> str | None:
+    return None if d is None else str(d)
+
+
 def approx_market_kpis(wh: Warehouse, date_from=None, date_to=None, rsd: float = 0.01) -> DataFrame:
     facts = _fact_in_range(wh, date_from, date_to)
     postings = facts.select(F.count(F.lit(1))).first()[0]
@@ -36,8 +40,7 @@ def approx_market_kpis(wh: Warehouse, date_from=None, date_to=None, rsd: float =
     skills = _estimate(wh.bridge.join(facts.select("posting_id"), "posting_id", "left_semi"), "skill_id", rsd)
     cities = _estimate(wh.dim_location.join(facts.select("location_id").distinct(), "location_id", "left_semi"),
                        "city", rsd)
-    as_text = (lambda d: None if d is None else str(d))
-    row = (as_text(date_from), as_text(date_to), postings, min(companies, float(postings)), skills, min(cities, float(postings)))
+    row = (_as_text(date_from), _as_text(date_to), postings, min(companies, float(postings)), skills, min(cities, float(postings)))
     return (wh.spark.createDataFrame([row], "date_from string, date_to string, postings bigint, companies double, "
                                             "skills double, cities double")
             .withColumn("date_from", F.col("date_from").cast("date")).withColumn("date_to", F.col("date_to").cast("date")))
