@@ -371,3 +371,49 @@ SELECT keyword_slug, log_rows, blank_ids, coalesce(state_rows, 0) AS state_rows,
        coalesce(elsewhere, 0) AS elsewhere
 FROM per_log LEFT JOIN per_state USING (keyword_slug)
 """
+
+_SQL_FULL_DATE = (f"coalesce(CASE WHEN regexp_full_match(scraped_at, '{_SQL_ISO_DATE}') "
+                  "THEN try_cast(left(scraped_at, 10) AS DATE) END, DATE '2026-09-01' + (batch_no - 1))")
+_SQL_LINKS = f""",
+links AS (SELECT DISTINCT job_id, lower(regexp_replace(s, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')) AS skill_name
+          FROM (SELECT job_id, unnest(skills) AS s FROM inserted))"""
+
+DAILY_TREND_BY_KEYWORD_SQL = INSERTED_POSTINGS_CTE.rstrip() + f""",
+per AS (SELECT substr(keyword, 1, 50) AS keyword, {_SQL_FULL_DATE} AS full_date, count(*) AS postings
+        FROM inserted GROUP BY 1, 2)
+SELECT keyword, full_date, postings,
+       CAST(sum(postings) OVER (PARTITION BY keyword ORDER BY full_date) AS BIGINT) AS cumulative
+FROM per
+"""
+
+POSTING_DATE_TREND_SQL = INSERTED_POSTINGS_CTE + f"""
+SELECT CASE WHEN days_ago IS NOT NULL THEN {_SQL_FULL_DATE} - days_ago END AS posted_date, count(*) AS postings
+FROM inserted GROUP BY 1
+"""
+
+CITY_LEVEL_MATRIX_SQL = INSERTED_POSTINGS_CTE.rstrip() + experience_dimension_sql().rstrip() + """
+SELECT city, level, count(*) AS postings
+FROM (SELECT CASE WHEN coalesce(location_city, '') = '' THEN 'Unknown' ELSE location_city END AS city, level
+      FROM fact_levels)
+GROUP BY ROLLUP (city, level)
+"""
+
+SKILLS_BY_KEYWORD_SQL = INSERTED_POSTINGS_CTE.rstrip() + _SQL_LINKS + """,
+kw AS (SELECT job_id, substr(keyword, 1, 50) AS keyword FROM inserted),
+counts AS (SELECT keyword, skill_name, count(*) AS job_count FROM links JOIN kw USING (job_id)
+           WHERE skill_name <> '' GROUP BY 1, 2),
+totals AS (SELECT keyword, count(*) AS postings FROM kw GROUP BY 1),
+top AS (SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY job_count DESC, skill_name) AS rank FROM counts)
+SELECT r.keyword, r.rank, r.skill_name, r.job_count, r.job_count / t.postings AS share
+FROM top r JOIN totals t ON t.keyword IS NOT DISTINCT FROM r.keyword WHERE r.rank <= 10
+"""
+
+SKILLS_BY_LEVEL_SQL = INSERTED_POSTINGS_CTE.rstrip() + experience_dimension_sql().rstrip() + _SQL_LINKS + """,
+lv AS (SELECT job_id, level FROM fact_levels),
+counts AS (SELECT level, skill_name, count(*) AS job_count FROM links JOIN lv USING (job_id)
+           WHERE skill_name <> '' GROUP BY 1, 2),
+totals AS (SELECT level, count(*) AS postings FROM lv GROUP BY 1),
+top AS (SELECT *, row_number() OVER (PARTITION BY level ORDER BY job_count DESC, skill_name) AS rank FROM counts)
+SELECT r.level, r.rank, r.skill_name, r.job_count, r.job_count / t.postings AS share
+FROM top r JOIN totals t USING (level) WHERE r.rank <= 10
+"""
