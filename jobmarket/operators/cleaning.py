@@ -79,3 +79,74 @@ def normalize_skills(raw: DataFrame) -> DataFrame:
 
 def derive_posting_age(raw: DataFrame) -> DataFrame:
     return raw.select("seq", rules.days_ago("posted_date").alias("days_ago"))
+
+
+# -- the same rules stated in SQL (DuckDB dialect), over ``raw_postings`` ------------------
+def _cleaning_sql() -> dict[str, str]:
+    from ..functions.text import DIGITS_FROM, DIGITS_TO
+    ws = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]"
+
+    def strip(c: str) -> str:
+        return f"regexp_replace({c}, '^{ws}+|{ws}+$', '', 'g')"
+
+    def digits(c: str) -> str:
+        return f"translate({c}, '{DIGITS_FROM}', '{DIGITS_TO}')"
+
+    rng, plus, single = f"([0-9]+){ws}*-{ws}*([0-9]+)", r"([0-9]+)\+", "([0-9]+)"
+    age = f"([0-9]+){ws}*(day|week|month|hour)"
+    segments = f"string_split_regex(s, '{ws}*,{ws}*')"
+    kept = f"list_filter({segments}, lambda x: lower(x) <> 'egypt')"
+    unspecified = "experience IS NULL OR experience = '' OR lower(experience) IN ('not specified', 'unknown')"
+
+    def num(group, pattern):
+        return f"TRY_CAST(regexp_extract(x, '{pattern}', {group}) AS INTEGER)"
+
+    return {
+        "normalize_locations": f"""
+WITH t AS (SELECT seq, location, {strip("location")} AS s FROM raw_postings)
+SELECT seq, location,
+       CASE WHEN location IS NULL OR location = '' OR lower(location) = 'unknown' THEN 'Unknown'
+            WHEN starts_with(lower(s), 'remote') THEN 'Remote'
+            WHEN len({kept}) > 0 THEN {kept}[-1]
+            ELSE s END AS location_city
+FROM t""",
+        "normalize_experience": f"""
+WITH t AS (SELECT seq, experience, {digits("experience")} AS x FROM raw_postings)
+SELECT seq,
+       CASE WHEN {unspecified} THEN NULL WHEN regexp_matches(x, '{rng}') THEN {num(1, rng)}
+            WHEN regexp_matches(x, '{plus}') THEN {num(1, plus)} WHEN regexp_matches(x, '{single}') THEN {num(1, single)}
+       END AS experience_min,
+       CASE WHEN {unspecified} THEN NULL WHEN regexp_matches(x, '{rng}') THEN {num(2, rng)}
+            WHEN regexp_matches(x, '{plus}') THEN NULL WHEN regexp_matches(x, '{single}') THEN {num(1, single)}
+       END AS experience_max,
+       CASE WHEN {unspecified} THEN 'Not specified'
+            WHEN regexp_matches(x, '{rng}') THEN {num(1, rng)}::VARCHAR || '-' || {num(2, rng)}::VARCHAR || ' years'
+            WHEN regexp_matches(x, '{plus}') THEN {num(1, plus)}::VARCHAR || '+ years'
+            WHEN regexp_matches(x, '{single}') THEN {num(1, single)}::VARCHAR || ' years'
+            ELSE experience END AS experience_label
+FROM t""",
+        "normalize_skills": f"""
+WITH t AS (SELECT seq, list_filter(list_transform(coalesce(skills, []::VARCHAR[]),
+                                                  lambda x: lower({strip("x")})),
+                                   lambda x: x IS NOT NULL AND x <> '') AS l FROM raw_postings),
+d AS (SELECT seq, list_filter(l, lambda x, i: list_position(l, x) = i) AS skills FROM t)
+SELECT seq, skills, len(skills)::INTEGER AS skills_count FROM d""",
+        "derive_posting_age": f"""
+WITH t AS (SELECT seq, {digits("lower(posted_date)")} AS x FROM raw_postings)
+SELECT seq, CASE WHEN regexp_matches(x, '{age}') THEN {num(1, age)} *
+                      CASE regexp_extract(x, '{age}', 2) WHEN 'day' THEN 1 WHEN 'week' THEN 7 WHEN 'month' THEN 30
+                      ELSE 0 END END AS days_ago
+FROM t""",
+        "route_by_keyword": """
+SELECT seq, CASE WHEN coalesce(keyword, '') = '' THEN 'unknown'
+                 ELSE trim(regexp_replace(lower(keyword), '[^a-z0-9]+', '_', 'g'), '_') END AS keyword_slug, job_id
+FROM raw_postings WHERE coalesce(job_id, '') <> ''""",
+    }
+
+
+CLEANING_SQL = _cleaning_sql()
+NORMALIZE_LOCATIONS_SQL = CLEANING_SQL["normalize_locations"]
+NORMALIZE_EXPERIENCE_SQL = CLEANING_SQL["normalize_experience"]
+NORMALIZE_SKILLS_SQL = CLEANING_SQL["normalize_skills"]
+DERIVE_POSTING_AGE_SQL = CLEANING_SQL["derive_posting_age"]
+ROUTE_BY_KEYWORD_SQL = CLEANING_SQL["route_by_keyword"]
