@@ -154,3 +154,7 @@ SELECT strftime(DATE '2026-09-01' + (batch_no - 1), '%Y-%m-%d') AS run_date, bat
        coalesce(any_value(warehouse_loaded), 0) AS warehouse_loaded
 FROM r LEFT JOIN loaded USING (batch_no) GROUP BY batch_no
 """
+
+SINK_TOPIC_SQL = """
+SELECT source_file, count(*) AS sent FROM raw_postings GROUP BY source_file
+"""

@@ -150,3 +150,18 @@ NORMALIZE_EXPERIENCE_SQL = CLEANING_SQL["normalize_experience"]
 NORMALIZE_SKILLS_SQL = CLEANING_SQL["normalize_skills"]
 DERIVE_POSTING_AGE_SQL = CLEANING_SQL["derive_posting_age"]
 ROUTE_BY_KEYWORD_SQL = CLEANING_SQL["route_by_keyword"]
+
+CLEAN_POSTINGS_SQL = f"""
+WITH l AS ({NORMALIZE_LOCATIONS_SQL}), e AS ({NORMALIZE_EXPERIENCE_SQL}), k AS ({NORMALIZE_SKILLS_SQL}),
+a AS ({DERIVE_POSTING_AGE_SQL})
+SELECT r.seq, coalesce(job_id, '') AS job_id, coalesce(url, '') AS url, coalesce(keyword, '') AS keyword,
+       regexp_replace(coalesce(title, ''), '^[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}\\x{{0b}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}\\x{{0b}}]+$', '', 'g') AS title,
+       regexp_replace(CASE WHEN coalesce(company, '') = '' THEN 'Unknown' ELSE company END,
+                      '^[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}\\x{{0b}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}\\x{{0b}}]+$', '', 'g') AS company,
+       regexp_replace(CASE WHEN coalesce(job_type, '') = '' THEN 'Unknown' ELSE job_type END,
+                      '^[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}\\x{{0b}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}\\x{{0b}}]+$', '', 'g') AS job_type,
+       coalesce(r.location, '') AS location_raw, l.location_city, k.skills, k.skills_count, e.experience_label,
+       e.experience_min, e.experience_max, a.days_ago, coalesce(posted_date, '') AS posted_date_raw,
+       coalesce(scraped_at, '') AS scraped_at, '2027-01-01T00:00:00+00:00' AS cleaned_at
+FROM raw_postings r JOIN l USING (seq) JOIN e USING (seq) JOIN k USING (seq) JOIN a USING (seq)
+"""

@@ -148,3 +148,19 @@ SELECT keyword_slug, job_id, title, company, location, job_type, experience, ski
        keyword, first_seq, versions
 FROM o WHERE rn = 1
 """
+
+# The partial upsert stated in SQL (DuckDB dialect), over ``raw_postings``.
+REFRESH_COLUMNS_SQL = """
+WITH r AS (SELECT *, CASE WHEN coalesce(keyword, '') = '' THEN 'unknown'
+                          ELSE trim(regexp_replace(lower(keyword), '[^a-z0-9]+', '_', 'g'), '_') END AS keyword_slug
+           FROM raw_postings),
+o AS (SELECT *, row_number() OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no DESC, seq DESC) AS rn,
+             row_number() OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no, seq) AS fn,
+             count(*) OVER (PARTITION BY keyword_slug, job_id) AS versions
+      FROM r),
+firsts AS (SELECT keyword_slug, job_id, title, company, location, url, keyword, seq AS first_seq FROM o WHERE fn = 1),
+lasts AS (SELECT keyword_slug, job_id, job_type, experience, skills, posted_date, scraped_at, versions FROM o WHERE rn = 1)
+SELECT firsts.keyword_slug, firsts.job_id, title, company, location, job_type, experience, skills, posted_date, url,
+       scraped_at, keyword, first_seq, versions
+FROM firsts JOIN lasts ON firsts.keyword_slug = lasts.keyword_slug AND firsts.job_id IS NOT DISTINCT FROM lasts.job_id
+"""

@@ -471,3 +471,48 @@ class BatchLoad(Warehouse):
                 .select(F.lit(self.batch_no).alias("batch_no"), "keyword_slug",
                         F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
                         (total - F.coalesce("inserted", F.lit(0))).cast("long").alias("skipped")))
+
+_SQL_ID = "CAST(('0x' || substr(md5({k}), 1, 15)) AS BIGINT)"
+_SQL_OFFERED = INSERTED_POSTINGS_CTE.rstrip() + """,
+offered AS (SELECT * FROM v WHERE rn = 1)"""
+
+DIM_COMPANY_SQL = _SQL_OFFERED + f"""
+SELECT {_SQL_ID.format(k="company_name")} AS company_id, company_name
+FROM (SELECT DISTINCT CASE WHEN coalesce(company, '') = '' THEN 'Unknown' ELSE company END AS company_name
+      FROM offered)
+"""
+
+DIM_LOCATION_SQL = _SQL_OFFERED + f"""
+SELECT {_SQL_ID.format(k="city || chr(31) || location_raw")} AS location_id, city, location_raw, 'Egypt' AS country
+FROM (SELECT DISTINCT CASE WHEN coalesce(location_city, '') = '' THEN 'Unknown' ELSE location_city END AS city,
+                      coalesce(location_raw, '') AS location_raw FROM offered)
+"""
+
+_SQL_WS = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]"
+_SQL_SKILL_LINKS = INSERTED_POSTINGS_CTE.rstrip() + f""",
+links AS (SELECT DISTINCT job_id, lower(regexp_replace(s, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')) AS skill_name
+          FROM (SELECT job_id, unnest(skills) AS s FROM inserted)
+          WHERE lower(regexp_replace(s, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')) <> '')"""
+
+DIM_SKILL_SQL = _SQL_SKILL_LINKS + f"""
+SELECT {_SQL_ID.format(k="skill_name")} AS skill_id, skill_name, NULL::VARCHAR AS category
+FROM (SELECT DISTINCT skill_name FROM links)
+"""
+
+BRIDGE_JOB_SKILL_SQL = _SQL_SKILL_LINKS + f"""
+SELECT {_SQL_ID.format(k="job_id")} AS posting_id, {_SQL_ID.format(k="skill_name")} AS skill_id FROM links
+"""
+
+_SQL_ISO = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
+            r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
+
+DIM_DATE_SQL = _SQL_OFFERED + f"""
+, days AS (SELECT DISTINCT coalesce(CASE WHEN regexp_full_match(scraped_at, '{_SQL_ISO}')
+                                         THEN try_cast(left(scraped_at, 10) AS DATE) END,
+                                    DATE '2026-09-01' + (batch_no - 1)) AS full_date FROM offered)
+SELECT {_SQL_ID.format(k="strftime(full_date, '%Y-%m-%d')")} AS date_id, full_date, year(full_date) AS year,
+       quarter(full_date) AS quarter, month(full_date) AS month, monthname(full_date) AS month_name,
+       weekofyear(full_date) AS week, day(full_date) AS day_of_month, isodow(full_date) - 1 AS day_of_week,
+       dayname(full_date) AS day_name, isodow(full_date) >= 6 AS is_weekend
+FROM days
+"""
