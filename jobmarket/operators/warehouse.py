@@ -516,3 +516,28 @@ SELECT {_SQL_ID.format(k="strftime(full_date, '%Y-%m-%d')")} AS date_id, full_da
        dayname(full_date) AS day_name, isodow(full_date) >= 6 AS is_weekend
 FROM days
 """
+
+_SQL_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+                r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+
+
+def _sql_instant(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '{_SQL_INSTANT}') THEN timezone('UTC', try_cast({c} AS TIMESTAMPTZ)) END"
+
+
+FACT_ROWS_SQL = INSERTED_POSTINGS_CTE + f"""
+SELECT {_SQL_ID.format(k="job_id")} AS posting_id, job_id,
+       {_SQL_ID.format(k="CASE WHEN coalesce(company, '') = '' THEN 'Unknown' ELSE company END")} AS company_id,
+       {_SQL_ID.format(k="CASE WHEN coalesce(location_city, '') = '' THEN 'Unknown' ELSE location_city END "
+                         "|| chr(31) || coalesce(location_raw, '')")} AS location_id,
+       {_SQL_ID.format(k=SQL_EXPERIENCE_LABEL.format(c="experience_label"))} AS experience_id,
+       {_SQL_ID.format(k="strftime(coalesce(CASE WHEN regexp_full_match(scraped_at, '" + _SQL_ISO + "') "
+                         "THEN try_cast(left(scraped_at, 10) AS DATE) END, DATE '2026-09-01' + (batch_no - 1)), "
+                         "'%Y-%m-%d')")} AS scraped_date_id,
+       substr(title, 1, 255) AS title, substr(job_type, 1, 50) AS job_type, substr(keyword, 1, 50) AS keyword,
+       skills_count, days_ago, url, substr(posted_date_raw, 1, 100) AS posted_date_raw,
+       substr(location_raw, 1, 255) AS location_raw, {_sql_instant("scraped_at")} AS scraped_at,
+       {_sql_instant("cleaned_at")} AS cleaned_at, TIMESTAMP '2027-01-01 00:00:00' AS loaded_at,
+       'jobmarket-load' AS pipeline_run_id
+FROM inserted
+"""
