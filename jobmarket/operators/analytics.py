@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .warehouse import INSERTED_POSTINGS_CTE, Warehouse, experience_dimension_sql
+from .warehouse import (DIM_COMPANY_SQL, DIM_SKILL_SQL, INSERTED_POSTINGS_CTE, Warehouse,
+                        experience_dimension_sql)
 
 
 def _count() -> Column:
@@ -417,3 +418,24 @@ top AS (SELECT *, row_number() OVER (PARTITION BY level ORDER BY job_count DESC,
 SELECT r.level, r.rank, r.skill_name, r.job_count, r.job_count / t.postings AS share
 FROM top r JOIN totals t USING (level) WHERE r.rank <= 10
 """
+
+
+COMPANY_ALIASES_SQL = INSERTED_POSTINGS_CTE.rstrip() + f""",
+names AS (SELECT company_name FROM ({DIM_COMPANY_SQL})),
+posts AS (SELECT CASE WHEN coalesce(company, '') = '' THEN 'Unknown' ELSE company END AS company_name,
+                 count(*) AS n FROM inserted GROUP BY 1),
+keyed AS (SELECT company_name, regexp_replace(regexp_replace(regexp_replace(lower(company_name),
+                  '{_SQL_WS}*-{_SQL_WS}*$', ''), '{_SQL_WS}+', ' ', 'g'), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS alias_key
+          FROM names)
+SELECT alias_key, list_sort(list(DISTINCT company_name)) AS variants, CAST(coalesce(sum(n), 0) AS BIGINT) AS postings
+FROM keyed LEFT JOIN posts USING (company_name) GROUP BY alias_key HAVING count(DISTINCT company_name) >= 2
+"""
+
+SKILL_ALIASES_SQL = INSERTED_POSTINGS_CTE.rstrip() + _SQL_LINKS + f""",
+names AS (SELECT skill_name FROM ({DIM_SKILL_SQL})),
+mentions AS (SELECT skill_name, count(*) AS n FROM links WHERE skill_name <> '' GROUP BY 1),
+keyed AS (SELECT skill_name, regexp_replace(regexp_replace(regexp_replace(skill_name, '^[·\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}\\x{{0b}}]+', ''),
+                  '{_SQL_WS}*-{_SQL_WS}*$', ''), '{_SQL_WS}+', ' ', 'g') AS alias_key FROM names)
+SELECT alias_key, list_sort(list(DISTINCT skill_name)) AS variants, CAST(coalesce(sum(n), 0) AS BIGINT) AS mentions
+FROM keyed LEFT JOIN mentions USING (skill_name) GROUP BY alias_key HAVING count(DISTINCT skill_name) >= 2
+"""

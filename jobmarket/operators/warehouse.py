@@ -541,3 +541,23 @@ SELECT {_SQL_ID.format(k="job_id")} AS posting_id, job_id,
        'jobmarket-load' AS pipeline_run_id
 FROM inserted
 """
+
+LOAD_WAREHOUSE_SQL = INSERTED_POSTINGS_CTE.rstrip() + """,
+keys AS (SELECT keyword_slug, job_id, min(batch_no) AS fb FROM r GROUP BY 1, 2),
+per_batch AS (SELECT DISTINCT batch_no, keyword_slug FROM r),
+totals AS (SELECT p.batch_no, p.keyword_slug, count(k.job_id) AS total FROM per_batch p
+           LEFT JOIN keys k ON k.keyword_slug = p.keyword_slug AND k.fb <= p.batch_no GROUP BY 1, 2),
+ins AS (SELECT batch_no, keyword_slug, count(*) AS inserted FROM inserted GROUP BY 1, 2)
+SELECT t.batch_no, t.keyword_slug, coalesce(inserted, 0) AS inserted, total - coalesce(inserted, 0) AS skipped
+FROM totals t LEFT JOIN ins USING (batch_no, keyword_slug)
+"""
+
+SURROGATE_KEYS_SQL = f"""
+SELECT 'company' AS entity, company_name AS natural_key, company_id AS id FROM ({DIM_COMPANY_SQL})
+UNION ALL SELECT 'location', city || chr(31) || location_raw, location_id FROM ({DIM_LOCATION_SQL})
+UNION ALL SELECT 'skill', skill_name, skill_id FROM ({DIM_SKILL_SQL})
+UNION ALL SELECT 'date', strftime(full_date, '%Y-%m-%d'), date_id FROM ({DIM_DATE_SQL})
+UNION ALL SELECT 'posting', job_id, posting_id FROM ({FACT_ROWS_SQL})
+UNION ALL SELECT 'experience', label, {_SQL_ID.format(k="label")} FROM (
+    {INSERTED_POSTINGS_CTE.rstrip() + experience_dimension_sql().rstrip()} SELECT label FROM dim_experience)
+"""
