@@ -79,3 +79,25 @@ def scan_staging(files: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct("position", *STAGING_FIELDS), "position").alias("w"))
             .select("file_name", "job_id", F.col("w.position").cast("int").alias("position"),
                     *[F.col("w")[c].alias(c) for c in STAGING_FIELDS]))
+
+
+# -- envelope jobs stated in SQL (DuckDB dialect), over ``envelope_files`` ------------------
+ENVELOPE_JOBS_CTE = """
+WITH f AS (SELECT file_name, stage, content, coalesce(try(json_valid(content)), false) AS readable FROM envelope_files),
+raw_jobs AS (SELECT file_name, json_extract_string(content, '$.metadata.keyword') AS meta_keyword,
+                    unnest(list_transform(json_extract(content, '$.jobs[*]'),
+                                          lambda x, i: {'job': x, 'position': i - 1})) AS j
+             FROM f WHERE stage = 'raw' AND readable AND json_type(content, '$.jobs') = 'ARRAY'),
+jobs AS (SELECT file_name, meta_keyword, j.job AS job, j.position::INTEGER AS position FROM raw_jobs)"""
+
+SCAN_RAW_SQL = ENVELOPE_JOBS_CTE + """
+SELECT file_name, position, meta_keyword, """ + ", ".join(
+    f"json_extract_string(job, '$.{c}') AS {c}" for c in ["job_id", "title", "company", "location", "job_type",
+                                                            "experience"]) + """,
+       CASE WHEN json_type(job, '$.skills') = 'ARRAY'
+            THEN list_transform(list_filter(json_extract(job, '$.skills[*]'), lambda x: json_type(x) = 'VARCHAR'),
+                                lambda x: json_extract_string(x, '$')) END AS skills,
+       """ + ", ".join(f"json_extract_string(job, '$.{c}') AS {c}" for c in ["posted_date", "url", "scraped_at",
+                                                                             "keyword"]) + """
+FROM jobs
+"""
