@@ -101,3 +101,59 @@ SELECT file_name, position, meta_keyword, """ + ", ".join(
                                                                              "keyword"]) + """
 FROM jobs
 """
+
+_STAGING_JOBS_CTE = """
+WITH f AS (SELECT file_name, stage, content, coalesce(try(json_valid(content)), false) AS readable FROM envelope_files),
+st AS (SELECT file_name, content, coalesce(readable AND json_type(content, '$.jobs') = 'ARRAY', false) AS ok
+       FROM f WHERE stage = 'staging'),
+sj AS (SELECT file_name, unnest(list_transform(json_extract(content, '$.jobs[*]'),
+                                               lambda x, i: {'job': x, 'position': i - 1})) AS j FROM st WHERE ok),
+jobs AS (SELECT file_name, j.job AS job, j.position::INTEGER AS position,
+                json_extract_string(j.job, '$.job_id') AS job_id FROM sj)"""
+
+SCAN_STAGING_SQL = _STAGING_JOBS_CTE + """,
+last AS (SELECT *, row_number() OVER (PARTITION BY file_name, job_id ORDER BY position DESC) AS rn
+         FROM jobs WHERE coalesce(job_id, '') <> '')
+SELECT file_name, job_id, position, """ + ", ".join(
+    (f"TRY_CAST(json_extract_string(job, '$.{c}') AS INTEGER) AS {c}" if c in STAGING_INT_FIELDS else
+     f"CASE WHEN json_type(job, '$.skills') = 'ARRAY' THEN list_transform(list_filter(json_extract(job, "
+     f"'$.skills[*]'), lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$')) END AS skills"
+     if c == "skills" else f"json_extract_string(job, '$.{c}') AS {c}") for c in STAGING_FIELDS) + """
+FROM last WHERE rn = 1
+"""
+
+LOAD_STAGING_FILES_SQL = _STAGING_JOBS_CTE + """,
+firsts AS (SELECT job_id, arg_min(file_name, (file_name, position)) AS file_name FROM jobs
+           WHERE coalesce(job_id, '') <> '' GROUP BY 1),
+ins AS (SELECT file_name, count(*) AS inserted FROM firsts GROUP BY 1),
+tot AS (SELECT file_name, count(*) AS n FROM jobs GROUP BY 1)
+SELECT file_name, coalesce(inserted, 0) AS inserted, coalesce(n, 0) - coalesce(inserted, 0) AS skipped, NOT ok AS error
+FROM st LEFT JOIN tot USING (file_name) LEFT JOIN ins USING (file_name)
+"""
+
+
+def _backfill_sql() -> str:
+    from ..operators.cleaning import CLEAN_POSTINGS_SQL
+    fields = ["job_id", "title", "company", "location", "job_type", "experience", "posted_date", "url", "scraped_at",
+              "keyword"]
+    return ENVELOPE_JOBS_CTE + """,
+ranked AS (SELECT *, row_number() OVER (ORDER BY file_name, position) AS arrival FROM jobs),
+raw_postings AS (SELECT arrival AS seq, """ + ", ".join(f"json_extract_string(job, '$.{c}') AS {c}" for c in fields) + """,
+                        CASE WHEN json_type(job, '$.skills') = 'ARRAY'
+                             THEN list_transform(list_filter(json_extract(job, '$.skills[*]'),
+                                                             lambda x: json_type(x) = 'VARCHAR'),
+                                                 lambda x: json_extract_string(x, '$')) END AS skills
+                 FROM ranked),
+cleaned AS (SELECT * FROM (""" + CLEAN_POSTINGS_SQL.strip() + """)),
+routed AS (SELECT *, CASE WHEN keyword = '' THEN 'unknown'
+                          ELSE trim(regexp_replace(lower(keyword), '[^a-z0-9]+', '_', 'g'), '_') END AS keyword_slug
+           FROM cleaned WHERE job_id <> ''),
+last AS (SELECT *, row_number() OVER (PARTITION BY keyword_slug, job_id ORDER BY seq DESC) AS rn,
+                min(seq) OVER (PARTITION BY keyword_slug, job_id) AS first_pos FROM routed)
+SELECT keyword_slug, job_id, url, keyword, title, company, job_type, location_raw, location_city, skills, skills_count,
+       experience_label, experience_min, experience_max, days_ago, posted_date_raw, scraped_at, cleaned_at, first_pos
+FROM last WHERE rn = 1
+"""
+
+
+BACKFILL_RAW_TO_STAGING_SQL = _backfill_sql()
