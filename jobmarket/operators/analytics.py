@@ -439,3 +439,48 @@ keyed AS (SELECT skill_name, regexp_replace(regexp_replace(regexp_replace(skill_
 SELECT alias_key, list_sort(list(DISTINCT skill_name)) AS variants, CAST(coalesce(sum(n), 0) AS BIGINT) AS mentions
 FROM keyed LEFT JOIN mentions USING (skill_name) GROUP BY alias_key HAVING count(DISTINCT skill_name) >= 2
 """
+
+_SQL_DATED_LINKS = INSERTED_POSTINGS_CTE.rstrip() + _SQL_LINKS + f""",
+dated AS (SELECT job_id, {_SQL_FULL_DATE} AS full_date FROM inserted),
+mentions AS (SELECT l.skill_name, d.full_date FROM links l JOIN dated d USING (job_id) WHERE l.skill_name <> '')"""
+
+SKILL_COOCCURRENCE_SQL = INSERTED_POSTINGS_CTE.rstrip() + _SQL_LINKS + """,
+l AS (SELECT * FROM links WHERE skill_name <> ''),
+counts AS (SELECT skill_name, count(*) AS cnt FROM l GROUP BY 1),
+pairs AS (SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*) AS postings
+          FROM l a JOIN l b ON a.job_id = b.job_id AND a.skill_name < b.skill_name GROUP BY 1, 2)
+SELECT skill_a, skill_b, postings,
+       postings * (SELECT count(*) FROM inserted) / (ca.cnt * cb.cnt) AS lift
+FROM pairs JOIN counts ca ON ca.skill_name = skill_a JOIN counts cb ON cb.skill_name = skill_b
+WHERE postings >= 5
+"""
+
+COMPANY_SKILL_PROFILE_SQL = INSERTED_POSTINGS_CTE.rstrip() + _SQL_LINKS + """,
+named AS (SELECT job_id, CASE WHEN coalesce(company, '') = '' THEN 'Unknown' ELSE company END AS company_name
+          FROM inserted),
+sizes AS (SELECT company_name, count(*) AS postings FROM named GROUP BY 1 HAVING count(*) >= 5),
+counts AS (SELECT n.company_name, l.skill_name, count(*) AS job_count FROM links l JOIN named n USING (job_id)
+           WHERE l.skill_name <> '' AND n.company_name IN (SELECT company_name FROM sizes) GROUP BY 1, 2),
+top AS (SELECT *, row_number() OVER (PARTITION BY company_name ORDER BY job_count DESC, skill_name) AS rank
+        FROM counts)
+SELECT company_name, rank, skill_name, job_count, postings FROM top JOIN sizes USING (company_name) WHERE rank <= 5
+"""
+
+SKILL_DAILY_TREND_SQL = _SQL_DATED_LINKS + """,
+per AS (SELECT skill_name, full_date, count(*) AS job_count FROM mentions GROUP BY 1, 2)
+SELECT skill_name, full_date, job_count,
+       CAST(sum(job_count) OVER (PARTITION BY skill_name ORDER BY full_date
+                                 RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS moving_7d
+FROM per
+"""
+
+RISING_SKILLS_SQL = _SQL_DATED_LINKS + """,
+split AS (SELECT max(full_date) - 29 AS d FROM dated),
+per AS (SELECT skill_name, count(*) FILTER (WHERE full_date < (SELECT d FROM split)) AS before_mentions,
+               count(*) FILTER (WHERE full_date >= (SELECT d FROM split)) AS after_mentions FROM mentions GROUP BY 1),
+totals AS (SELECT sum(before_mentions) AS b, sum(after_mentions) AS a FROM per)
+SELECT skill_name, before_mentions, after_mentions, before_mentions / (SELECT b FROM totals) AS before_share,
+       after_mentions / (SELECT a FROM totals) AS after_share,
+       after_mentions / (SELECT a FROM totals) - before_mentions / (SELECT b FROM totals) AS change
+FROM per WHERE before_mentions >= 20 AND after_mentions >= 20
+"""

@@ -561,3 +561,8 @@ UNION ALL SELECT 'posting', job_id, posting_id FROM ({FACT_ROWS_SQL})
 UNION ALL SELECT 'experience', label, {_SQL_ID.format(k="label")} FROM (
     {INSERTED_POSTINGS_CTE.rstrip() + experience_dimension_sql().rstrip()} SELECT label FROM dim_experience)
 """
+
+SURROGATE_KEY_COLLISIONS_SQL = f"""
+SELECT entity, id, count(DISTINCT natural_key) AS keys FROM ({SURROGATE_KEYS_SQL})
+GROUP BY entity, id HAVING count(DISTINCT natural_key) > 1
+"""

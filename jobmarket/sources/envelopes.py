@@ -157,3 +157,11 @@ FROM last WHERE rn = 1
 
 
 BACKFILL_RAW_TO_STAGING_SQL = _backfill_sql()
+
+SCAN_RAW_CORRUPT_SQL = """
+SELECT file_name FROM envelope_files WHERE stage = 'raw' AND NOT coalesce(try(json_valid(content)), false)
+"""
+
+SCAN_STAGING_UNREADABLE_SQL = """
+SELECT file_name FROM envelope_files WHERE stage = 'staging' AND NOT coalesce(try(json_valid(content)), false)
+"""

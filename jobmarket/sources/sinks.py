@@ -274,3 +274,19 @@ def write_batch_load(load, path: str) -> None:
     done = spark.read.parquet(f"{path}/_batches") if _exists(spark, f"{path}/_batches") else None
     if done is None or done.filter(F.col("batch_no") == load.batch_no).limit(1).count() == 0:
         spark.createDataFrame([(load.batch_no,)], "batch_no int").write.mode("append").parquet(f"{path}/_batches")
+
+# The per-slug envelope summary stated in SQL (DuckDB dialect), over ``staged_postings``.
+SINK_ENVELOPES_SQL = """
+WITH r AS (SELECT * FROM staged_postings WHERE coalesce(job_id, '') <> ''),
+per_slug AS (SELECT keyword_slug, arg_max(keyword, (batch_no, seq)) AS keyword, max(batch_no) AS last_batch
+             FROM r GROUP BY 1),
+keys AS (SELECT keyword_slug, job_id, min((batch_no, seq)) AS f FROM r GROUP BY 1, 2),
+last_rows AS (SELECT r.keyword_slug, count(*) AS n FROM r JOIN per_slug p USING (keyword_slug)
+              WHERE r.batch_no = p.last_batch GROUP BY 1),
+counts AS (SELECT k.keyword_slug, count(*) AS total_jobs, count(*) FILTER (WHERE k.f[1] = p.last_batch) AS appended,
+                  list(k.job_id ORDER BY k.f) AS job_ids
+           FROM keys k JOIN per_slug p USING (keyword_slug) GROUP BY 1)
+SELECT keyword_slug, keyword, total_jobs, appended AS appended_count, n - appended AS updated_count,
+       'cleaned' AS stage, job_ids
+FROM per_slug JOIN counts USING (keyword_slug) JOIN last_rows USING (keyword_slug)
+"""
