@@ -58,3 +58,22 @@ def approx_top_skills(wh: Warehouse, phi: float = 0.01, epsilon: float = 0.001)
             .join(wh.dim_skill.select("skill_id", "skill_name"), "skill_id")
             .select("skill_name", F.col("n").cast("double").alias("est_count"))
             .orderBy(F.desc("est_count"), "skill_name"))
+
+
+# Stated in SQL (DuckDB dialect): the heavy hitters with their exact counts (which the job
+# returns), and the market figures, exact wherever fewer than ``EXACT_BELOW`` values are distinct.
+def _sql():
+    from .analytics import MARKET_KPIS_SQL, TOP_SKILLS_SQL
+    heavy = f"""
+SELECT skill_name, job_count::DOUBLE AS est_count FROM ({TOP_SKILLS_SQL})
+WHERE job_count >= 0.01 * (SELECT sum(job_count) FROM ({TOP_SKILLS_SQL}))
+"""
+    kpis = f"""
+SELECT date_from, date_to, postings, companies::DOUBLE AS companies, skills::DOUBLE AS skills,
+       cities::DOUBLE AS cities
+FROM ({MARKET_KPIS_SQL})
+"""
+    return heavy, kpis
+
+
+APPROX_TOP_SKILLS_SQL, APPROX_MARKET_KPIS_SQL = _sql()

@@ -290,3 +290,22 @@ SELECT keyword_slug, keyword, total_jobs, appended AS appended_count, n - append
        'cleaned' AS stage, job_ids
 FROM per_slug JOIN counts USING (keyword_slug) JOIN last_rows USING (keyword_slug)
 """
+
+
+def _sink_warehouse_sql() -> str:
+    from ..operators import analytics as A
+    from ..operators import warehouse as W
+    experience = (W.INSERTED_POSTINGS_CTE.rstrip() + W.experience_dimension_sql().rstrip()
+                  + " SELECT * FROM dim_experience")
+    objects = [("dim_date", "table", W.DIM_DATE_SQL), ("dim_company", "table", W.DIM_COMPANY_SQL),
+               ("dim_location", "table", W.DIM_LOCATION_SQL), ("dim_experience", "table", experience),
+               ("dim_skill", "table", W.DIM_SKILL_SQL), ("fact_job_postings", "table", W.FACT_ROWS_SQL),
+               ("bridge_job_skill", "table", W.BRIDGE_JOB_SKILL_SQL), ("vw_top_skills", "view", A.TOP_SKILLS_SQL),
+               ("vw_jobs_by_city", "view", A.JOBS_BY_CITY_SQL),
+               ("vw_jobs_by_experience", "view", A.JOBS_BY_EXPERIENCE_SQL),
+               ("vw_top_companies", "view", A.TOP_COMPANIES_SQL), ("vw_daily_trend", "view", A.DAILY_TREND_SQL)]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS object, '{kind}' AS kind, count(*) AS row_count FROM ({sql})"
+                               for name, kind, sql in objects)
+
+
+SINK_WAREHOUSE_SQL = _sink_warehouse_sql()
