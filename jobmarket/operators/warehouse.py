@@ -566,3 +566,33 @@ SURROGATE_KEY_COLLISIONS_SQL = f"""
 SELECT entity, id, count(DISTINCT natural_key) AS keys FROM ({SURROGATE_KEYS_SQL})
 GROUP BY entity, id HAVING count(DISTINCT natural_key) > 1
 """
+
+
+def _check_constraints_sql() -> str:
+    """The constraint checks in SQL, generated from the same check tables as ``check_constraints``."""
+    experience = INSERTED_POSTINGS_CTE.rstrip() + experience_dimension_sql().rstrip() + """
+SELECT CAST(('0x' || substr(md5(label), 1, 15)) AS BIGINT) AS experience_id, label, min_years, max_years, level
+FROM dim_experience"""
+    tables = {"dim_date": DIM_DATE_SQL, "dim_company": DIM_COMPANY_SQL, "dim_location": DIM_LOCATION_SQL,
+              "dim_experience": experience, "dim_skill": DIM_SKILL_SQL, "fact_job_postings": FACT_ROWS_SQL,
+              "bridge_job_skill": BRIDGE_JOB_SKILL_SQL}
+    parts = []
+    for name, sql in tables.items():
+        src = f"({sql})"
+        for c in NOT_NULL.get(name, []):
+            parts.append(f"SELECT '{name}' AS table_name, 'not_null:{c}' AS check, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {src}")
+        for c, n in WIDTH.get(name, {}).items():
+            parts.append(f"SELECT '{name}', 'width:{c}', count(*) FILTER (WHERE length({c}) > {n}) FROM {src}")
+        for c, (lo, hi) in RANGE.get(name, {}).items():
+            parts.append(f"SELECT '{name}', 'range:{c}', count(*) FILTER (WHERE {c} < {lo} OR {c} > {hi}) FROM {src}")
+        key = ", ".join(UNIQUE[name])
+        parts.append(f"SELECT '{name}', 'unique:{'+'.join(UNIQUE[name])}', "
+                     f"coalesce(sum(n), 0) FROM (SELECT {key}, count(*) AS n FROM {src} GROUP BY {key} HAVING count(*) > 1)")
+        for c, parent, pc in FOREIGN.get(name, []):
+            parts.append(f"SELECT '{name}', 'fk:{c}', count(*) FROM {src} child WHERE NOT EXISTS "
+                         f"(SELECT 1 FROM ({tables[parent]}) p WHERE p.{pc} = child.{c})")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
