@@ -165,3 +165,14 @@ SELECT file_name FROM envelope_files WHERE stage = 'raw' AND NOT coalesce(try(js
 SCAN_STAGING_UNREADABLE_SQL = """
 SELECT file_name FROM envelope_files WHERE stage = 'staging' AND NOT coalesce(try(json_valid(content)), false)
 """
+
+PUBLISH_RAW_FILES_SQL = f"""
+WITH s AS ({SCAN_RAW_SQL.strip()})
+SELECT file_name, position, 'postings.raw' AS topic, CASE WHEN coalesce(job_id, '') <> '' THEN encode(job_id) END AS key,
+       encode(to_json({{'job_id': job_id, 'title': title, 'company': company, 'location': location,
+                       'job_type': job_type, 'experience': experience, 'skills': skills, 'posted_date': posted_date,
+                       'url': url, 'scraped_at': scraped_at, 'keyword': keyword,
+                       '_source_file': regexp_extract(file_name, '([^/]*)$', 1), '_pipeline_stage': 'raw'}})::VARCHAR)
+           AS value
+FROM s
+"""

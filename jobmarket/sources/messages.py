@@ -93,3 +93,15 @@ def raw_posting_columns(doc: Column) -> list[Column]:
     cols = {c: string_member(doc, c) for c in RAW_STRING_FIELDS}
     cols["skills"] = string_items(doc, "$.skills")
     return [cols[c].alias(c) for c in MESSAGE_FIELDS]
+
+
+# Message encoding stated in SQL (DuckDB dialect), over ``raw_postings``.
+ENCODE_MESSAGES_SQL = """
+SELECT seq, CASE WHEN coalesce(job_id, '') <> '' THEN encode(job_id) END AS key,
+       encode(to_json({'job_id': job_id, 'title': title, 'company': company, 'location': location,
+                       'job_type': job_type, 'experience': experience, 'skills': skills, 'posted_date': posted_date,
+                       'url': url, 'scraped_at': scraped_at, 'keyword': keyword,
+                       '_source_file': regexp_extract(source_file, '([^/]*)$', 1), '_pipeline_stage': 'raw'})::VARCHAR)
+           AS value
+FROM raw_postings
+"""
