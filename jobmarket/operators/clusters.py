@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
+from ..session import work_dir
 
 EXCLUDED_COMPANIES = ["", "Unknown", "Confidential"]
 
@@ -29,23 +30,31 @@ def link_keys(state: DataFrame) -> DataFrame:
     return edges.filter(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """(job_id, cluster_id) where cluster_id is the smallest job_id reachable via shared keys."""
+def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+    """(job_id, cluster_id) where cluster_id is the smallest job_id reachable via shared keys.
+
+    Rounds repeat until no label changes, with no cap, so the result is exact whatever the
+    components' diameter; each round's labels are cached (or checkpointed every few rounds
+    to cut lineage) and the previous round's cache is dropped.
+    """
+    work_dir(edges.sparkSession)  # checkpoint() needs the shared checkpoint folder
     labels = edges.select("job_id").distinct().withColumn("label", F.col("job_id"))
-    for i in range(max_rounds):
+    previous = None
+    rounds = 0
+    while True:
+        rounds += 1
         key_label = (edges.join(labels, "job_id").groupBy("key").agg(F.min("label").alias("key_label")))
         new = (edges.join(key_label, "key").groupBy("job_id").agg(F.min("key_label").alias("cand"))
                .join(labels, "job_id")
                .select("job_id", F.least("label", "cand").alias("label"), (F.col("cand") < F.col("label")).alias("moved")))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
+        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.persist()
         changed = new.filter("moved").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         labels = new.select("job_id", "label")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "cluster_id")
+            return labels.withColumnRenamed("label", "cluster_id")
 
 
 def repost_clusters(state: DataFrame) -> DataFrame:

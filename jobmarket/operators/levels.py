@@ -15,6 +15,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from .warehouse import Warehouse, normalized_skills
 
 KNOWN_LEVELS = ["entry", "mid", "senior", "lead"]
@@ -45,6 +46,7 @@ def _pipeline() -> Pipeline:
 
 def fit_level_model(wh: Warehouse):
     """(model, labelled rows, holdout flag column) with the holdout excluded from fitting."""
+    work_dir(wh.spark)  # checkpoint() needs the shared checkpoint folder
     rows = posting_features(wh).checkpoint()
     labelled = rows.filter(F.col("level").isin(*KNOWN_LEVELS))
     holdout = (F.col("posting_id") % 10) == 0
