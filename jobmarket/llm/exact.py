@@ -65,8 +65,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         *[expr.alias(name) for name, expr in carry.items()]), "exact-duplicates")
     # A row without a digest is the only one of its text and has a key of its own.
     narrow = narrow.withColumn("_group", F.coalesce("_digest", F.col("_row").cast("string")))
-    groups = (narrow.filter(F.col("_digest").isNotNull()).groupBy("_group")
-              .agg(F.count("*").alias("_size"), F.max(F.struct("doc_id", "_row")).alias("_keep")))
+    # Stored, so that the join below shuffles both sides itself and can split a large group of copies.
+    groups = stored(narrow.filter(F.col("_digest").isNotNull()).groupBy("_group")
+                    .agg(F.count("*").alias("_size"), F.max(F.struct("doc_id", "_row")).alias("_keep")), "exact-groups")
     alone = F.col("_size").isNull()
     return (narrow.join(groups, "_group", "left")
             .select("doc_id",
