@@ -51,14 +51,14 @@ def experience(exp: Column | str) -> Column:
     NULL, '' or, unstripped and in any case, 'not specified' / 'unknown' give
     (NULL, NULL, 'Not specified'). Then the first 'a - b' gives (a, b, 'a-b years'), else
     'a+' gives (a, NULL, 'a+ years'), else the first number gives (a, a, 'a years'), else
-    (NULL, NULL, raw text). Labels are built from the parsed numbers.
+    (NULL, NULL, raw text). Labels hold the digits without leading zeros, so a number too
+    large for an int still has its label.
     """
     raw = col(exp)
     t = ascii_digits(raw)
-    ra = F.regexp_extract(t, _RANGE, 1).try_cast("int")
-    rb = F.regexp_extract(t, _RANGE, 2).try_cast("int")
-    pa = F.regexp_extract(t, _PLUS, 1).try_cast("int")
-    sa = F.regexp_extract(t, _SINGLE, 1).try_cast("int")
+    first, second, plus, single = (F.regexp_replace(F.regexp_extract(t, rule, group), r"^0+(?=[0-9])", "") for rule, group in
+                                   ((_RANGE, 1), (_RANGE, 2), (_PLUS, 1), (_SINGLE, 1)))
+    ra, rb, pa, sa = (digits.try_cast("int") for digits in (first, second, plus, single))
     unspecified = raw.isNull() | (raw == "") | F.lower(raw).isin("not specified", "unknown")
     null_int = F.lit(None).cast("int")
 
@@ -67,29 +67,18 @@ def experience(exp: Column | str) -> Column:
 
     return (
         F.when(unspecified, parts(null_int, null_int, F.lit("Not specified")))
-        .when(t.rlike(_RANGE), parts(ra, rb, F.concat(ra.cast("string"), F.lit("-"), rb.cast("string"), F.lit(" years"))))
-        .when(t.rlike(_PLUS), parts(pa, null_int, F.concat(pa.cast("string"), F.lit("+ years"))))
-        .when(t.rlike(_SINGLE), parts(sa, sa, F.concat(sa.cast("string"), F.lit(" years"))))
+        .when(t.rlike(_RANGE), parts(ra, rb, F.concat(first, F.lit("-"), second, F.lit(" years"))))
+        .when(t.rlike(_PLUS), parts(pa, null_int, F.concat(plus, F.lit("+ years"))))
+        .when(t.rlike(_SINGLE), parts(sa, sa, F.concat(single, F.lit(" years"))))
         .otherwise(parts(null_int, null_int, raw))
     )
 
 
-# Item separator for whole-list string passes; NUL does not occur in skill texts.
-_SEP = "\u0000"
-
-
 def skills(items: Column | str) -> Column:
     """Strip and lower-case each skill, drop NULL and '' items and repeats, keeping the
-    first occurrence's position. NULL gives [].
-
-    The list is cleaned in whole-list passes rather than with a per-item lambda: items are
-    joined with NUL (NULL items drop out), white space next to each separator and at both
-    ends is removed in one regex pass, the text is lower-cased once and split back.
-    """
-    joined = F.array_join(F.coalesce(col(items), empty_strings()), _SEP)
-    trimmed = strip_ws(F.regexp_replace(joined, f"{WS}*{_SEP}{WS}*", _SEP))
-    parts = F.split(F.lower(trimmed), _SEP, -1)
-    return F.array_distinct(F.array_remove(parts, ""))
+    first occurrence's position. NULL gives []."""
+    cleaned = F.transform(F.array_compact(F.coalesce(col(items), empty_strings())), lambda item: F.lower(strip_ws(item)))
+    return F.array_distinct(F.array_remove(cleaned, ""))
 
 
 _AGE = rf"([0-9]+){WS}*(day|week|month|hour)"
