@@ -41,8 +41,7 @@ def listing_churn(raw: DataFrame) -> DataFrame:
                   F.count_if(F.col("is").isNotNull() & F.col("was").isNotNull()).alias("returning"),
                   F.count_if(F.col("is").isNull()).alias("dropped")))
     runs = (raw.agg(F.max("batch_no").alias("m"))
-            .select(F.explode(F.sequence(F.lit(1), F.coalesce("m", F.lit(0)))).alias("batch_no"))
-            .filter(F.col("batch_no") >= 1))
+            .filter("m >= 1").select(F.explode(F.sequence(F.lit(1), "m")).alias("batch_no")))
     return (runs.join(moves, "batch_no", "left").join(new, "batch_no", "left")
             .select(F.col("batch_no").cast("int"),
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("active", "new", "returning", "dropped")])

@@ -1,49 +1,37 @@
 """Approximate market figures for very large ranges.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose per-partition sketch
-has a fixed size however many rows a group holds. A cheap exact pass is added only where an
-estimate is small, so small figures are exact and large ones stay within the stated error.
+Distinct counts use theta sketches, which have a bounded size however many rows a group holds.
+They are exact while the values fit into the sketch.
 Heavy hitters rest on Spark's partial (map-side) aggregation: each task ships one counter
 per distinct skill it saw, so the exchange grows with the skill vocabulary, not the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .analytics import _fact_in_range
 from .warehouse import Warehouse
 
-# Below this estimate the exact distinct count is computed instead (it is cheap there).
-EXACT_BELOW = 1000
+SKETCH_LOG_SIZE = 14  # counts up to thousands are exact; beyond, the standard error is under 1%
 
 
-def _estimate(values: DataFrame, column: str, rsd: float) -> float:
-    """HyperLogLog++ estimate of the distinct values of ``column``; only when the estimate is
-    small (where an exact count is cheap: few distinct keys per task) is the exact count run
-    instead, as a separate job, so a large range never pays for an exact distinct."""
-    est = values.select(F.approx_count_distinct(column, rsd)).first()[0] or 0
-    if est < EXACT_BELOW:
-        return float(values.select(F.count_distinct(column)).first()[0] or 0)
-    return float(est)
+def _distinct(values: DataFrame, column: str) -> Column:
+    """Theta-sketch estimate of the distinct values of ``column``."""
+    return values.select(F.theta_sketch_estimate(F.theta_sketch_agg(column, SKETCH_LOG_SIZE))).scalar()
 
 
-def _as_text(d) -> str | None:
-    return None if d is None else str(d)
-
-
-def approx_market_kpis(wh: Warehouse, date_from=None, date_to=None, rsd: float = 0.01) -> DataFrame:
+def approx_market_kpis(wh: Warehouse, date_from=None, date_to=None) -> DataFrame:
     facts = _fact_in_range(wh, date_from, date_to)
-    postings = facts.select(F.count(F.lit(1))).first()[0]
-    companies = _estimate(facts, "company_id", rsd)
-    skills = _estimate(wh.bridge.join(facts.select("posting_id"), "posting_id", "left_semi"), "skill_id", rsd)
-    cities = _estimate(wh.dim_location.join(facts.select("location_id").distinct(), "location_id", "left_semi"),
-                       "city", rsd)
-    row = (_as_text(date_from), _as_text(date_to), postings, min(companies, float(postings)), skills, min(cities, float(postings)))
-    return (wh.spark.createDataFrame([row], "date_from string, date_to string, postings bigint, companies double, "
-                                            "skills double, cities double")
-            .withColumn("date_from", F.col("date_from").cast("date")).withColumn("date_to", F.col("date_to").cast("date")))
+    postings = facts.select(F.count(F.lit(1))).scalar()
+    skills = wh.bridge.join(facts.select("posting_id"), "posting_id", "left_semi")
+    cities = wh.dim_location.join(facts.select("location_id").distinct(), "location_id", "left_semi")
+    return wh.spark.range(1).select(
+        F.lit(date_from).cast("date").alias("date_from"), F.lit(date_to).cast("date").alias("date_to"), postings.alias("postings"),
+        F.least(_distinct(facts, "company_id"), postings).cast("double").alias("companies"),
+        _distinct(skills, "skill_id").cast("double").alias("skills"),
+        F.least(_distinct(cities, "city"), postings).cast("double").alias("cities"))
 
 
 def approx_top_skills(wh: Warehouse, phi: float = 0.01, epsilon: float = 0.001) -> DataFrame:
@@ -61,7 +49,7 @@ def approx_top_skills(wh: Warehouse, phi: float = 0.01, epsilon: float = 0.001)
 
 
 # Stated in SQL (DuckDB dialect): the heavy hitters with their exact counts (which the job
-# returns), and the market figures, exact wherever fewer than ``EXACT_BELOW`` values are distinct.
+# returns), and the market figures, exact as long as the values fit into the sketch.
 def _sql():
     from .analytics import MARKET_KPIS_SQL, TOP_SKILLS_SQL
     heavy = f"""

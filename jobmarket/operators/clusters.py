@@ -22,7 +22,8 @@ EXCLUDED_COMPANIES = ["", "Unknown", "Confidential"]
 
 def link_keys(state: DataFrame) -> DataFrame:
     """(job_id, key) edges of the bipartite id-attribute graph."""
-    url_key = F.concat(F.lit("u:"), F.split("url", r"\?", 2)[0])
+    link = strip_ws(F.split("url", r"\?", 2)[0])  # a blank one links nothing
+    url_key = F.when(link != "", F.concat(F.lit("u:"), F.split("url", r"\?", 2)[0]))
     title = F.lower(strip_ws("title"))
     same_job = F.when((title != "") & ~F.coalesce(F.col("company"), F.lit("")).isin(*EXCLUDED_COMPANIES),
                       F.concat_ws("\x1f", F.lit("t:"), title, "company", F.coalesce("location_city", F.lit(""))))

@@ -167,7 +167,7 @@ FROM firsts JOIN lasts ON firsts.keyword_slug = lasts.keyword_slug AND firsts.jo
 
 # The staging state after the middle batch of the log (the job's default), in SQL.
 STAGING_AS_OF_BATCH_SQL = """
-WITH n AS (SELECT (min(batch_no) + max(batch_no)) // 2 AS n FROM staged_postings),
+WITH n AS (SELECT max(batch_no) AS n FROM staged_postings),
 r AS (SELECT * FROM staged_postings WHERE coalesce(job_id, '') <> '' AND batch_no <= (SELECT n FROM n)),
 o AS (SELECT *, row_number() OVER (PARTITION BY keyword_slug, job_id ORDER BY batch_no DESC, seq DESC) AS rn,
              max(batch_no) OVER (PARTITION BY keyword_slug, job_id) AS last_batch_no FROM r)

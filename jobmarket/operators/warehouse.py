@@ -21,7 +21,6 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,39 +129,28 @@ class Warehouse:
     def versions(self) -> DataFrame:
         """Offered versions: the last row of each (slug, job_id) within each batch.
 
-        Every table of the warehouse derives from this aggregate, so it is persisted (memory,
-        spilling to disk) once instead of being recomputed per table; a lost executor's blocks
-        are rebuilt from lineage.
+        Each field is an aggregate of its own, so a table or report that needs two of them
+        reads and shuffles only these.
         """
         return (staging_rows(self.log)
                 .groupBy("keyword_slug", "job_id", "batch_no")
-                .agg(F.max_by(F.struct(*_FIELDS), "seq").alias("v"), F.min("seq").alias("min_seq"))
-                .select("keyword_slug", "job_id", "batch_no", "min_seq", "v.*")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .agg(F.min("seq").alias("min_seq"), *[F.max_by(c, "seq").alias(c) for c in _FIELDS]))
 
     @cached_property
     def inserted(self) -> DataFrame:
         """One row per job_id: the staging row first offered for it (fact_insert_new), with
         the batch that inserted it, its slug and first_seq, and all cleaned fields."""
         first = (self.versions.groupBy("keyword_slug", "job_id")
-                 .agg(F.min_by(F.struct("batch_no", "min_seq", *_FIELDS), "batch_no").alias("c"))
-                 .select("keyword_slug", "job_id", "c.*")
-                 .withColumnRenamed("min_seq", "first_seq"))
+                 .agg(F.min_by("min_seq", "batch_no").alias("first_seq"), F.min("batch_no").alias("first_batch"),
+                      *[F.min_by(c, "batch_no").alias(c) for c in _FIELDS])
+                 .withColumnRenamed("first_batch", "batch_no"))
         slug_order = (staging_rows(self.log).groupBy("batch_no", "keyword_slug")
                       .agg(F.min("seq").alias("slug_seq")))
         offer = F.struct("batch_no", "slug_seq", "keyword_slug", "first_seq")
-        cols = ["batch_no", "keyword_slug", "first_seq", *_FIELDS]
-        return (first.join(slug_order, ["batch_no", "keyword_slug"])
+        return (first.join(slug_order, ["batch_no", "keyword_slug"]).withColumn("offer", offer)
                 .groupBy("job_id")
-                .agg(F.min_by(F.struct(*cols), offer).alias("w"))
-                .select("job_id", "w.*")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-
-    def release(self) -> None:
-        """Drop the persisted intermediates once every table of this load has been used."""
-        for name in ("versions", "inserted"):
-            if name in self.__dict__:
-                self.__dict__.pop(name).unpersist()
+                .agg(F.min("offer").alias("offer"), *[F.min_by(c, "offer").alias(c) for c in _FIELDS])
+                .select("job_id", "offer.batch_no", "offer.keyword_slug", "offer.first_seq", *_FIELDS))
 
     def fact_insert_new(self) -> DataFrame:
         return self.inserted.select("job_id", "batch_no", "keyword_slug", "first_seq", "title", "scraped_at")
@@ -175,7 +163,8 @@ class Warehouse:
     def dim_company(self) -> DataFrame:
         return (self.versions.select(blank_to("company", "Unknown").alias("company_name"), "batch_no")
                 .groupBy("company_name").agg(F.min("batch_no").alias("batch_no"))
-                .select(surrogate_key("company_name").alias("company_id"), "company_name", "batch_no"))
+                .select(surrogate_key("company_name").alias("company_id"), "company_name",
+                        iso_instant(F.lit(self.loaded_at)).alias("created_at"), "batch_no"))
 
     @cached_property
     def dim_location(self) -> DataFrame:
@@ -453,8 +442,7 @@ class BatchLoad(Warehouse):
         cols = ["batch_no", "keyword_slug", "first_seq", *_FIELDS]
         return (new.join(slug_order, ["batch_no", "keyword_slug"])
                 .groupBy("job_id").agg(F.min_by(F.struct(*cols), offer).alias("w")).select("job_id", "w.*")
-                .join(self.loaded_ids, "job_id", "left_anti")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .join(self.loaded_ids, "job_id", "left_anti"))
 
     def load_report(self) -> DataFrame:
         """Inserted and skipped per slug of the batch; a slug offers all its staged keys."""

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..operators.cleaning import CLEANED_FIELDS, cleaned_columns, route_by_keyword
+from ..operators.warehouse import Warehouse
 from ..sources import envelopes as E
+from ..session import run_folder
 from ..sources import messages
+from ..sources.sinks import write_state_by_slug, write_warehouse_batches
 from .inputs import envelope_files
 from .postings import DEFAULT_CLEANED_AT
 
@@ -51,8 +54,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_report(envelope_files(spark, data_dir))
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quality_gate(envelope_files(spark, data_dir))
+def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the violations table and returns it. ``operators.quality.enforce_quality_gate``
+    also stops the run that has any."""
+    path = out_dir or run_folder(spark, "violations")
+    Q.quality_gate(envelope_files(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def published_messages(files: DataFrame) -> DataFrame:
@@ -66,8 +73,12 @@ def published_messages(files: DataFrame) -> DataFrame:
                        messages.message_key("job_id").alias("key"), value.alias("value"))
 
 
-def publish_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_messages(envelope_files(spark, data_dir)).orderBy("file_name", "position")
+def publish_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes every job of the readable raw files (message files in ``out_dir``) and returns
+    the messages. ``scan_raw_corrupt`` lists the files that can't be read."""
+    path = out_dir or run_folder(spark, "topic")
+    messages.publish(published_messages(envelope_files(spark, data_dir)).drop("topic"), messages.RAW_TOPIC, path=path)
+    return spark.read.parquet(path).select("file_name", "position", "topic", "key", "value").orderBy("file_name", "position")
 
 
 def arrival_ranks(jobs: DataFrame) -> DataFrame:
@@ -83,26 +94,40 @@ def arrival_ranks(jobs: DataFrame) -> DataFrame:
             .withColumn("arrival", (F.col("offset") + F.col("position") + 1).cast("long")).drop("offset"))
 
 
-def backfill_raw_to_staging(spark: SparkSession, data_dir: str, cleaned_at: str = DEFAULT_CLEANED_AT) -> DataFrame:
+def backfill_raw_to_staging(spark: SparkSession, data_dir: str, cleaned_at: str = DEFAULT_CLEANED_AT,
+                            out_dir: str | None = None) -> DataFrame:
     """Clean the jobs of raw files and merge them into staging without a broker: the last
     arrival per (slug, job_id) wins, ``first_pos`` is the arrival rank of the first."""
     jobs = arrival_ranks(E.scan_raw(envelope_files(spark, data_dir)))
     cleaned = route_by_keyword(jobs.select("arrival", *cleaned_columns(cleaned_at)))
     fields = [c for c in CLEANED_FIELDS if c != "job_id"]
-    return (cleaned.groupBy("keyword_slug", "job_id")
-            .agg(F.max_by(F.struct(*fields), "arrival").alias("last"), F.min("arrival").alias("first_pos"))
-            .select("keyword_slug", "job_id", *[F.col("last")[c].alias(c) for c in fields], "first_pos"))
-
-
-def load_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict load of staging files in file_name order: per file, postings inserted (first
-    time their id is offered) and jobs skipped; unreadable files or files without a jobs
-    list load nothing and report ``error``."""
-    parsed = E.parsed(envelope_files(spark, data_dir), "staging")
+    state = (cleaned.groupBy("keyword_slug", "job_id")
+             .agg(F.max_by(F.struct(*fields), "arrival").alias("last"), F.min("arrival").alias("first_pos"))
+             .select("keyword_slug", "job_id", *[F.col("last")[c].alias(c) for c in fields], "first_pos"))
+    return write_state_by_slug(state, out_dir or run_folder(spark, "staging-state"))
+
+
+def staging_file_log(files: DataFrame) -> DataFrame:
+    """The jobs of staging files as a staging log with one batch per file, in file_name order.
+    Of an id that a file lists twice the first job counts."""
+    jobs = E.jobs(files, "staging").select("file_name", F.col("position").cast("long").alias("seq"), messages.string_member(F.col("job"), "job_id").alias("job_id"),
+                                           *E.staging_job_columns(F.col("job")))
+    number = F.row_number().over(Window.orderBy("file_name"))  # over one row per file
+    batches = files.filter("stage = 'staging'").select("file_name").distinct().select("file_name", number.alias("batch_no"))
+    firsts = jobs.groupBy("file_name", "job_id").agg(F.min_by(F.struct("seq", *E.STAGING_FIELDS), "seq").alias("first"))
+    return firsts.join(batches, "file_name").select("batch_no", F.col("file_name").alias("keyword_slug"), "job_id", "first.*")
+
+
+def load_staging_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Strict load of staging files into the warehouse in ``out_dir``, in file_name order: per
+    file, postings inserted (first time their id is offered) and jobs skipped; unreadable files
+    or files without a jobs list load nothing and report ``error``. A file becomes visible only
+    when all its tables are written."""
+    files = envelope_files(spark, data_dir)
+    write_warehouse_batches(Warehouse(staging_file_log(files)), out_dir or run_folder(spark, "warehouse"))
+    parsed = E.parsed(files, "staging")
     status = parsed.select("file_name", (F.col("doc").isNull() | F.col("jobs").isNull()).alias("error"))
-    jobs = (parsed.filter(F.col("jobs").isNotNull())
-            .select("file_name", F.posexplode("jobs").alias("position", "job"))
-            .select("file_name", "position", messages.string_member(F.col("job"), "job_id").alias("job_id")))
+    jobs = E.jobs(files, "staging").select("file_name", "position", messages.string_member(F.col("job"), "job_id").alias("job_id"))
     firsts = (jobs.filter(F.coalesce("job_id", F.lit("")) != "")
               .groupBy("job_id").agg(F.min(F.struct("file_name", "position")).alias("f"))
               .groupBy(F.col("f.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("inserted")))

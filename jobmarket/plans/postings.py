@@ -10,6 +10,7 @@ from ..operators import cleaning as C
 from ..operators import merge as M
 from ..session import run_folder
 from ..sources import messages
+from ..sources.sinks import append_runs, read_runs, write_state_by_slug
 from .inputs import raw_postings
 
 # Cleaning clock used when a job is run without one; pass a real clock in production.
@@ -41,16 +42,20 @@ def route_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.route_by_keyword(cleaned).select("seq", "keyword_slug", "job_id")
 
 
-def upsert_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.upsert_raw(raw_postings(spark, data_dir))
+def upsert_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the merged raw state, one partition per keyword slug, and returns it."""
+    return write_state_by_slug(M.upsert_raw(raw_postings(spark, data_dir)), out_dir or run_folder(spark, "raw-state"))
 
 
 def refresh_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.refresh_columns(raw_postings(spark, data_dir))
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.run_summary(raw_postings(spark, data_dir))
+def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Appends one row per run to the runs table in ``out_dir`` and returns the runs."""
+    path = out_dir or run_folder(spark, "runs")
+    append_runs(activity.run_summary(raw_postings(spark, data_dir)), path, succeeded=True)
+    return read_runs(spark, path).drop("succeeded")
 
 
 def posting_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:

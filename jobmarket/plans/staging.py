@@ -1,7 +1,8 @@
 """Jobs over the staging log: merges, the warehouse load and the market reports.
 
 Each function takes ``(spark, data_dir)``, reads ``staged_postings`` from the folder and
-returns one lazy DataFrame with the documented columns.
+returns one lazy DataFrame with the documented columns. Reports pass further options, such as
+a date range or ``k``, on to their function in ``operators.analytics``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from ..operators import analytics as A
 from ..operators import merge as M
 from ..operators.warehouse import Warehouse, check_constraints as _check_constraints
+from ..session import run_folder
+from ..sources.sinks import write_warehouse_batches
 from .inputs import staged_postings
 
 
@@ -20,8 +23,11 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(staged_postings(spark, data_dir))
 
 
-def upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.upsert_staging(staged_postings(spark, data_dir))
+def upsert_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes each batch of the log as its own partition and returns the state that they merge into."""
+    log, path = staged_postings(spark, data_dir), out_dir or run_folder(spark, "staging")
+    log.withColumn("batch", F.col("batch_no")).write.mode("errorifexists").partitionBy("batch").parquet(path)
+    return M.upsert_staging(spark.read.schema(log.schema).parquet(path))
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +35,20 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_as_of_batch(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
-    """State after batch ``n``; by default after the middle run of the log."""
+    """State after batch ``n``; by default after the latest one."""
     log = staged_postings(spark, data_dir)
     if n is None:
-        lo, hi = log.agg(F.min("batch_no"), F.max("batch_no")).first()
-        n = ((lo or 0) + (hi or 0)) // 2
+        n = log.agg(F.max("batch_no")).first()[0] or 0
     return (M.staging_as_of_batch(log, n)
             .select("keyword_slug", "job_id", "title", "company", "location_city", "skills",
                     "experience_label", "days_ago", "scraped_at", "last_batch_no"))
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).load_report()
+def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes every batch into the warehouse in ``out_dir`` and reports what each inserted."""
+    loaded = warehouse(spark, data_dir)
+    write_warehouse_batches(loaded, out_dir or run_folder(spark, "warehouse"))
+    return loaded.load_report()
 
 
 def fact_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).tables()["dim_company"]
+    return warehouse(spark, data_dir).tables()["dim_company"].drop("created_at")
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,80 +91,80 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_constraints(warehouse(spark, data_dir).tables())
 
 
-def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_skills(warehouse(spark, data_dir))
+def top_skills(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.top_skills(warehouse(spark, data_dir), **options)
 
 
-def jobs_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.jobs_by_city(warehouse(spark, data_dir))
+def jobs_by_city(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.jobs_by_city(warehouse(spark, data_dir), **options)
 
 
-def jobs_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.jobs_by_experience(warehouse(spark, data_dir))
+def jobs_by_experience(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.jobs_by_experience(warehouse(spark, data_dir), **options)
 
 
-def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_companies(warehouse(spark, data_dir))
+def top_companies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.top_companies(warehouse(spark, data_dir), **options)
 
 
-def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.daily_trend(warehouse(spark, data_dir))
+def daily_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.daily_trend(warehouse(spark, data_dir), **options)
 
 
-def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.market_kpis(warehouse(spark, data_dir))
+def market_kpis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.market_kpis(warehouse(spark, data_dir), **options)
 
 
-def level_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.level_share(warehouse(spark, data_dir))
+def level_share(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.level_share(warehouse(spark, data_dir), **options)
 
 
-def city_level_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.city_level_matrix(warehouse(spark, data_dir))
+def city_level_matrix(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.city_level_matrix(warehouse(spark, data_dir), **options)
 
 
-def skills_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.skills_by_keyword(warehouse(spark, data_dir))
+def skills_by_keyword(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.skills_by_keyword(warehouse(spark, data_dir), **options)
 
 
-def skills_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.skills_by_level(warehouse(spark, data_dir))
+def skills_by_level(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.skills_by_level(warehouse(spark, data_dir), **options)
 
 
-def company_skill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.company_skill_profile(warehouse(spark, data_dir))
+def company_skill_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.company_skill_profile(warehouse(spark, data_dir), **options)
 
 
-def daily_trend_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.daily_trend_by_keyword(warehouse(spark, data_dir))
+def daily_trend_by_keyword(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.daily_trend_by_keyword(warehouse(spark, data_dir), **options)
 
 
-def skill_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.skill_daily_trend(warehouse(spark, data_dir))
+def skill_daily_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.skill_daily_trend(warehouse(spark, data_dir), **options)
 
 
-def rising_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.rising_skills(warehouse(spark, data_dir))
+def rising_skills(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.rising_skills(warehouse(spark, data_dir), **options)
 
 
-def posting_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.posting_age_histogram(warehouse(spark, data_dir))
+def posting_age_histogram(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.posting_age_histogram(warehouse(spark, data_dir), **options)
 
 
-def posting_date_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.posting_date_trend(warehouse(spark, data_dir))
+def posting_date_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.posting_date_trend(warehouse(spark, data_dir), **options)
 
 
-def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.skill_cooccurrence(warehouse(spark, data_dir))
+def skill_cooccurrence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.skill_cooccurrence(warehouse(spark, data_dir), **options)
 
 
-def company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.company_aliases(warehouse(spark, data_dir))
+def company_aliases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.company_aliases(warehouse(spark, data_dir), **options)
 
 
-def skill_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.skill_aliases(warehouse(spark, data_dir))
+def skill_aliases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return A.skill_aliases(warehouse(spark, data_dir), **options)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +186,9 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("state_rows", "inserted", "elsewhere")]))
 
 
-def approx_market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_market_kpis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     from ..operators.approx import approx_market_kpis as run
-    return run(warehouse(spark, data_dir))
+    return run(warehouse(spark, data_dir), **options)
 
 
 def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +216,6 @@ def level_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one staging envelope per keyword slug and return the per-slug summary."""
-    from ..session import run_folder
     from ..sources.sinks import envelope_summary, write_envelopes
     log = staged_postings(spark, data_dir)
     last = log.agg(F.max("cleaned_at")).first()[0]
@@ -219,7 +226,6 @@ def sink_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def sink_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    load_id: str = "staging-load") -> DataFrame:
     """Create the warehouse tables and views if absent, write the load, report object sizes."""
-    from ..session import run_folder
     from ..sources.sinks import read_warehouse, register_views, write_warehouse
     path = out_dir or run_folder(spark, "warehouse")
     write_warehouse(warehouse(spark, data_dir), path, load_id)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import iso_instant
-from ..session import run_folder
+from ..session import path_exists, run_folder
 from ..sources import topic as T
 from ..streaming import consumer as S
 from .inputs import topic_messages
@@ -29,8 +29,13 @@ def topic_source(data_dir: str) -> tuple[str, str]:
     return f"{base}/topic_messages.parque[t]", base
 
 
-def scan_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.decoded(topic_messages(spark, data_dir))
+def scan_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the topic from its start into a table of decoded messages, which is returned, and
+    a quarantine table beside it. With the same ``out_dir`` only new messages are read."""
+    run = out_dir or run_folder(spark, "scan-topic")
+    source, base = topic_source(data_dir)
+    S.run_decoding(spark, source, f"{run}/decoded", f"{run}/quarantine", f"{run}/checkpoint", base_path=base)
+    return spark.read.parquet(f"{run}/decoded").drop("batch_id")
 
 
 def scan_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +47,8 @@ def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file on the topic: messages, distinct values, resends and distinct keys."""
     m = T.with_reason(topic_messages(spark, data_dir)).filter(F.col("reason").isNull())
     src = F.try_variant_get("doc", "$._source_file", "string").alias("_source_file")
-    return (m.select(src, "value", "key").groupBy("_source_file")
-            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("value").alias("distinct_values"),
+    return (m.select(src, F.unhex(F.sha2("value", 256)).alias("digest"), "key").groupBy("_source_file")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("digest").alias("distinct_values"),
                  F.count_distinct("key").alias("ids"))
             .select("_source_file", "messages", "distinct_values",
                     (F.col("messages") - F.col("distinct_values")).alias("resends"), "ids"))
@@ -95,21 +100,18 @@ def drain(spark: SparkSession, messages: DataFrame, run: str, max_messages: int
     form an offset prefix and the position is one offset per partition.
     """
     progress = f"{run}/progress"
-    try:
+    if path_exists(spark, progress):
         done = spark.read.parquet(progress).groupBy("partition").agg(F.max("consumed").alias("consumed"))
         backlog = (messages.join(done, "partition", "left")
                    .filter(F.col("consumed").isNull() | (F.col("offset") > F.col("consumed"))).drop("consumed"))
-    except Exception:
+    else:
         backlog = messages
-    ordered = backlog.orderBy("timestamp", "partition", "offset")
-    batch = ordered.limit(max_messages) if max_messages is not None else ordered
+    batch = backlog if max_messages is None else backlog.orderBy("timestamp", "partition", "offset").limit(max_messages)
     batch = batch.checkpoint()
-    try:
-        batch_id = spark.read.parquet(f"{run}/staging").agg(F.max("batch_id")).first()[0] + 1
-    except Exception:
-        batch_id = 0
+    # Only a drain that recorded its position counts, so one that failed before is written again.
+    batch_id = spark.read.parquet(progress).agg(F.max("batch_id")).first()[0] + 1 if path_exists(spark, progress) else 0
     S.StagingBatchWriter(f"{run}/staging", f"{run}/quarantine")(batch, batch_id)
-    (batch.groupBy("partition").agg(F.max("offset").alias("consumed"))
+    (batch.groupBy("partition").agg(F.max("offset").alias("consumed")).withColumn("batch_id", F.lit(batch_id))
      .write.mode("append").parquet(progress))
     read = batch.count()
     quarantined = spark.read.parquet(f"{run}/quarantine").filter(F.col("batch_id") == batch_id).count()
@@ -120,9 +122,9 @@ def drain(spark: SparkSession, messages: DataFrame, run: str, max_messages: int
         "messages_read bigint, decoded bigint, quarantined bigint, staged_rows bigint, stopped_by string")
 
 
-def stream_drain(spark: SparkSession, data_dir: str, max_messages: int | None = None) -> DataFrame:
-    run = run_folder(spark, "drain")
-    return drain(spark, topic_messages(spark, data_dir), run, max_messages)
+def stream_drain(spark: SparkSession, data_dir: str, max_messages: int | None = None, state_dir: str | None = None) -> DataFrame:
+    """Drains the topic. With the same ``state_dir`` the next drain starts after the last one."""
+    return drain(spark, topic_messages(spark, data_dir), state_dir or run_folder(spark, "drain"), max_messages)
 
 
 def stream_resume(spark: SparkSession, data_dir: str, cut=None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Envelope files: pretty-printed JSON documents ``{metadata, jobs[]}``.
 
-Files arrive as rows (file_name, stage, written_at, content). Each document is parsed once
-into a VARIANT, which keeps absent members, explicit nulls and value types apart, so the
-tolerant reader, the strict loader and the quality profile all read the same parse.
-A file's jobs are exploded with their position; everything after that is per job.
+Files arrive as rows (file_name, stage, written_at, content) of any size. A file's jobs are
+taken out as texts, and each is parsed on its own into a VARIANT, which keeps absent members,
+explicit nulls and value types apart. So the tolerant reader, the strict loader and the quality
+profile all read the same parse, and no file is too large for it.
 """
 
 from __future__ import annotations
@@ -22,12 +22,28 @@ STAGING_FIELDS = ["url", "keyword", "title", "company", "job_type", "location_ra
 
 
 def parsed(files: DataFrame, stage: str) -> DataFrame:
-    """Files of one stage with their parsed document ``doc`` (NULL when unreadable) and
-    their ``jobs`` list (NULL when absent or not a list)."""
-    doc = F.try_parse_json("content")
+    """Files of one stage with ``doc``, their document without the jobs (NULL when unreadable),
+    and ``jobs``, the list of job texts (NULL when absent or not a list).
+
+    A file is readable if its content is one JSON value and nothing else. A closing item put
+    behind it shows this: it must come out as the second of two items. The jobs come from the
+    same parse; only what is no object or broken is looked at once more.
+    """
+    accept_repeated_members(files)
+    closed = F.concat(F.lit("["), "content", F.lit(', {"end": 1}]'))
+    parts = F.from_json(closed, "array<struct<metadata: string, jobs: array<string>, end: int>>")
+    other = F.from_json(F.when(F.col("parts").isNull(), closed), "array<string>")
+    whole = ((F.size("parts") == 2) & (F.get("parts", 1)["end"] == 1)) | ((F.size(other) == 2) & (F.get(other, 1) == '{"end":1}'))
+    metadata = F.coalesce(F.try_parse_json(F.concat(F.lit('{"metadata": '), "parts.metadata", F.lit("}"))), F.parse_json(F.lit("{}")))
     return (files.filter(F.col("stage") == stage)
-            .select("file_name", "content", doc.alias("doc"))
-            .withColumn("jobs", F.try_variant_get("doc", "$.jobs", "array<variant>")))
+            .select("file_name", "content", parts.alias("parts"))
+            .select("file_name", F.coalesce(whole, F.lit(False)).alias("readable"), F.get("parts", 0).alias("parts"))
+            .select("file_name", F.when(F.col("readable"), metadata).alias("doc"), F.when(F.col("readable"), F.col("parts.jobs")).alias("jobs")))
+
+
+def accept_repeated_members(df: DataFrame) -> None:
+    """Objects with a repeated member keep its last value, whatever the session was set to."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def member(doc: Column | str, name: str) -> Column:
@@ -45,7 +61,8 @@ def jobs(files: DataFrame, stage: str) -> DataFrame:
     """One row per element of each readable file's jobs list: file_name, position (0-based),
     the file's document and the job as a VARIANT."""
     return (parsed(files, stage).filter(F.col("jobs").isNotNull())
-            .select("file_name", "doc", F.posexplode("jobs").alias("position", "job")))
+            .select("file_name", "doc", F.posexplode("jobs").alias("position", "text"))
+            .select("file_name", "doc", "position", F.try_parse_json("text").alias("job")))
 
 
 def meta_keyword(doc: Column | str) -> Column:

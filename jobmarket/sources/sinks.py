@@ -11,6 +11,7 @@ from ..operators import analytics as A
 from ..operators.cleaning import CLEANED_FIELDS
 from ..operators.merge import staging_rows, upsert_staging
 from ..operators.warehouse import UNIQUE, Warehouse
+from ..session import path_exists
 
 # -- staging envelopes ----------------------------------------------------------------------
 
@@ -96,14 +97,6 @@ def _committed(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{table}").join(F.broadcast(loads.select("load_id")), "load_id", "left_semi")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def write_warehouse(wh: Warehouse, path: str, load_id: str) -> None:
     """Create missing tables, append this load's new rows, then commit the load.
 
@@ -114,10 +107,10 @@ def write_warehouse(wh: Warehouse, path: str, load_id: str) -> None:
     """
     spark = wh.spark
     tables = wh.tables()
-    if not _exists(spark, f"{path}/_loads"):
+    if not path_exists(spark, f"{path}/_loads"):
         spark.createDataFrame([], "load_id string").write.mode("append").parquet(f"{path}/_loads")
     for name, df in tables.items():
-        if _exists(spark, f"{path}/{name}"):
+        if path_exists(spark, f"{path}/{name}"):
             others = _committed(spark, path, name).filter(F.col("load_id") != load_id).drop("load_id")
             new = df.join(others, TABLE_KEYS[name], "left_anti")
         else:
@@ -158,9 +151,12 @@ def write_staging_batch(rows: DataFrame, path: str, batch_no: int) -> None:
     rows.drop("batch_no").write.mode("overwrite").parquet(f"{path}/batch_no={batch_no}")
 
 
-def write_state_by_slug(state: DataFrame, path: str) -> None:
-    """Write a merged state (raw or staging) partitioned by keyword slug into a new folder."""
-    state.write.mode("errorifexists").partitionBy("keyword_slug").parquet(path)
+def write_state_by_slug(state: DataFrame, path: str) -> DataFrame:
+    """Write a merged state (raw or staging) into a new folder with one partition per keyword
+    slug, and read it back. The slug also stays an ordinary column, because a folder's name
+    would turn ``''`` into NULL and ``2024`` into a number."""
+    state.withColumn("slug", F.col("keyword_slug")).write.mode("errorifexists").partitionBy("slug").parquet(path)
+    return state.sparkSession.read.schema(state.schema).parquet(path).select(*state.columns)
 
 
 def write_raw_envelopes(state: DataFrame, path: str, last_updated: str, source: str = "jobs.example.com") -> None:
@@ -193,7 +189,14 @@ def write_raw_envelopes(state: DataFrame, path: str, last_updated: str, source:
 
 def append_runs(summary: DataFrame, path: str, succeeded: bool) -> None:
     """Append run summary rows to the runs table, also after a failed run."""
-    summary.withColumn("succeeded", F.lit(succeeded)).write.mode("append").parquet(path)
+    (summary.withColumn("succeeded", F.lit(succeeded)).withColumn("recorded_at", F.current_timestamp())
+     .write.mode("append").parquet(path))
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The runs table with the last recorded row of each run date; a retried run has several."""
+    runs = spark.read.parquet(path)
+    return runs.groupBy("run_date").agg(F.max_by(F.struct(*runs.columns), "recorded_at").alias("last")).select("last.*").drop("recorded_at")
 
 
 # -- batch-by-batch warehouse --------------------------------------------------------------
@@ -220,7 +223,7 @@ def write_warehouse_batches(wh: Warehouse, path: str) -> list[int]:
     """
     spark = wh.spark
     commits = f"{path}/_batches"
-    if _exists(spark, commits):
+    if path_exists(spark, commits):
         done = spark.read.parquet(commits).select("batch_no")
     else:
         done = spark.createDataFrame([], "batch_no int")
@@ -261,7 +264,7 @@ def write_batch_load(load, path: str) -> None:
     """
     spark = load.spark
     # Only batches before this one count as existing, so a retry of the batch rewrites its rows.
-    committed = read_warehouse_batches(spark, path, load.batch_no) if _exists(spark, f"{path}/_batches") else None
+    committed = read_warehouse_batches(spark, path, load.batch_no) if path_exists(spark, f"{path}/_batches") else None
     existing = {} if committed is None else {
         "dim_date": committed.dim_date, "dim_company": committed.dim_company, "dim_location": committed.dim_location,
         "dim_experience": committed.dim_experience, "dim_skill": committed.dim_skill}
@@ -271,7 +274,7 @@ def write_batch_load(load, path: str) -> None:
             rows = rows.join(existing[name].select(*TABLE_KEYS[name]), TABLE_KEYS[name], "left_anti")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_no").parquet(f"{path}/{name}"))
-    done = spark.read.parquet(f"{path}/_batches") if _exists(spark, f"{path}/_batches") else None
+    done = spark.read.parquet(f"{path}/_batches") if path_exists(spark, f"{path}/_batches") else None
     if done is None or done.filter(F.col("batch_no") == load.batch_no).limit(1).count() == 0:
         spark.createDataFrame([(load.batch_no,)], "batch_no int").write.mode("append").parquet(f"{path}/_batches")
 

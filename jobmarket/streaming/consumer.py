@@ -74,6 +74,18 @@ def run_to_staging(spark: SparkSession, source: str | dict, staging_path: str, q
     query.awaitTermination()
 
 
+def run_decoding(spark: SparkSession, source: str | dict, decoded_path: str, quarantine_path: str, checkpoint: str,
+                 base_path: str | None = None) -> None:
+    """Append decoded messages to one table and undecodable ones, with their reason, to another."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        topic.decoded(batch).write.mode("overwrite").parquet(f"{decoded_path}/batch_id={batch_id}")
+        topic.quarantined(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+
+    stream = topic.read_topic_stream(spark, source, base_path=base_path)
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def run_quarantine(spark: SparkSession, source: str | dict, quarantine_path: str, checkpoint: str,
                    base_path: str | None = None) -> None:
     """Append undecodable messages, with their reason, per micro-batch; never stops on them."""

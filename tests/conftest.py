@@ -14,7 +14,7 @@ from jobmarket.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="jobmarket-tests-")
     session = build_session(master="local[*]", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": f"{scratch}/checkpoints"})
+                            extra={"spark.driver.memory": "6g", "spark.checkpoint.dir": f"{scratch}/checkpoints"})
     yield session
     session.stop()
 
