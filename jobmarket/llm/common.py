@@ -47,7 +47,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def running_total(rows: DataFrame, group: str, order: list[str], value: Column, name: str,
-                  rows_per_bucket: int = 20_000) -> DataFrame:
+                  rows_per_bucket: int = 5_000) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows that come before in the same group.
 
     A group may hold most of the table, so no task sees a whole one. Its rows are dealt into

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobmarket.llm.common import WORD, document_key, running_total, stored, text_of
 
 KEY = ["key_a", "key_b"]
+TURNS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -125,6 +126,7 @@ def draw_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
                .withColumn("under_start", F.coalesce(F.sum("under").over(running), F.lit(0))))
     through = Window.partitionBy("stream").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     numbered = (counts.withColumn("first", F.coalesce(F.sum("count").over(through), F.lit(0)))
+                .repartition(1 + total // TURNS_PER_TASK, "shard", "stream")
                 .select("shard", "stream", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("count") - 1)).alias("turn"))
                 .join(settled.select("stream", "quota", "over_start"), "stream"))
     spare = numbered.filter("turn >= quota").select("shard", (F.col("over_start") + F.col("turn") - F.col("quota")).alias("spare"))
