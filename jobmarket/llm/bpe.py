@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 LEAF_BYTES = 32
-CACHED_CHUNKS = 200_000
+CACHED_PIECES = 200_000
 CACHED_CHARS = 64
 
 
@@ -36,7 +36,7 @@ def read_ranks(lines: list[str]) -> dict[bytes, int]:
 
 
 class Encoder(dict):
-    """Encodes texts; as a dict it keeps the packed ids of chunks seen before, up to a bound."""
+    """Encodes texts; as a dict it keeps the packed ids of pieces seen before, up to a bound."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         super().__init__()
@@ -45,10 +45,13 @@ class Encoder(dict):
         self.fits = functools.lru_cache(1 << 16)(self._fits)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = [self.ranks[token] for piece in self.pieces(chunk) for token in self.piece(piece.encode())]
+        pieces = self.pieces(chunk)
+        if len(pieces) > 1:  # only pieces are kept: words recur far more often than words with their punctuation
+            return b"".join([self[piece] for piece in pieces])
+        ids = [self.ranks[token] for token in self.piece(chunk.encode())]
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= CACHED_CHARS:
-            if len(self) >= CACHED_CHUNKS:
+            if len(self) >= CACHED_PIECES:
                 self.clear()
             self[chunk] = packed
         return packed
@@ -69,14 +72,17 @@ class Encoder(dict):
 
     def merge(self, data: bytes) -> list[bytes]:
         """Tokens of a short run of bytes: the leftmost pair of lowest rank is merged until none is left."""
+        rank, none = self.ranks.get, 1 << 32
         tokens = [data[i:i + 1] for i in range(len(data))]
-        while len(tokens) > 1:
-            ranked = [self.ranks.get(a + b, 1 << 32) for a, b in zip(tokens, tokens[1:])]
-            best = min(ranked)
-            if best == 1 << 32:
-                break
-            at = ranked.index(best)
+        pairs = [rank(data[i:i + 2], none) for i in range(len(data) - 1)]
+        while pairs and (best := min(pairs)) < none:
+            at = pairs.index(best)
             tokens[at:at + 2] = [tokens[at] + tokens[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank(tokens[at - 1] + tokens[at], none)
+            if at < len(pairs):
+                pairs[at] = rank(tokens[at] + tokens[at + 1], none)
         return tokens
 
     def _fits(self, left: bytes, right: bytes) -> bool:
