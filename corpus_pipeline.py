@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document with its token ids, after a check that they decode to its text."""
     ranks = bpe.read_rank_file(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    coded = bpe.decode(bpe.encode(docs, "text", ranks), "token_ids", ranks)
+    coded = bpe.encode_and_decode(docs, "text", ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     broken = F.raise_error(F.concat(F.lit("token ids do not decode to the text of document "), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
     return coded.select(*docs.columns, F.when(same, F.col("token_ids")).otherwise(broken.cast("binary")).alias("token_ids"),

@@ -38,16 +38,17 @@ def read_ranks(lines: list[str]) -> dict[bytes, int]:
 class Encoder(dict):
     """Encodes texts; as a dict it keeps the packed ids of pieces seen before, up to a bound."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
-        self.pieces = regex.compile(pattern).findall
+        self.pieces = regex.compile(PATTERN).findall
         self.fits = functools.lru_cache(1 << 16)(self._fits)
 
     def __missing__(self, chunk: str) -> bytes:
-        pieces = self.pieces(chunk)
-        if len(pieces) > 1:  # only pieces are kept: words recur far more often than words with their punctuation
-            return b"".join([self[piece] for piece in pieces])
+        if not chunk.lstrip(" ").isalpha():  # letters after at most one space are one piece
+            pieces = self.pieces(chunk)
+            if len(pieces) > 1:  # only pieces are kept: words recur far more often than words with their punctuation
+                return b"".join([self[piece] for piece in pieces])
         ids = [self.ranks[token] for token in self.piece(chunk.encode())]
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= CACHED_CHARS:
@@ -108,7 +109,7 @@ def read_rank_file(docs: DataFrame, path: str) -> dict[bytes, int]:
     return read_ranks([row.value for row in docs.sparkSession.read.text(path).collect()])
 
 
-def encode(docs: DataFrame, text_col: str, ranks: dict[bytes, int], to: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
+def encode(docs: DataFrame, text_col: str, ranks: dict[bytes, int], to: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of the whole text in ``to``, packed as little-endian unsigned
     32-bit integers. No special tokens; a null text is empty and has none."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary
@@ -131,17 +132,33 @@ def decode(docs: DataFrame, ids_col: str, ranks: dict[bytes, int], to: str = "de
 
     @F.pandas_udf("binary")
     def data(packed: pd.Series) -> pd.Series:
-        tokens = tokens_of(shared)
-        return packed.map(lambda ids: join_tree([tokens[i] for i in memoryview(ids).cast("I")]))
+        return packed.map(functools.partial(bytes_of, tokens_of(shared)))
 
     return docs.withColumn(to, data(F.coalesce(F.col(ids_col), F.lit(b""))))
 
 
+def encode_and_decode(docs: DataFrame, text_col: str, ranks: dict[bytes, int], ids_to: str = "token_ids", data_to: str = "decoded") -> DataFrame:
+    """``encode``, then ``decode`` of the ids, in one pass over the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("ids binary, data binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        packed = texts.map(encoder_of(shared).encode)
+        return pd.DataFrame({"ids": packed, "data": packed.map(functools.partial(bytes_of, tokens_of(shared)))})
+
+    return (docs.withColumn(ids_to, both(text_of(text_col)))
+            .withColumns({ids_to: F.col(ids_to)["ids"], data_to: F.col(ids_to)["data"]}))
+
+
 @functools.lru_cache(1)
 def tokens_of(shared) -> dict[int, bytes]:
     return {rank: token for token, rank in shared.value.items()}
 
 
+def bytes_of(tokens: dict[int, bytes], ids: bytes) -> bytes:
+    return join_tree([tokens[i] for i in memoryview(ids).cast("I")])
+
+
 def join_tree(parts: list[bytes]) -> bytes:
     """Concatenation up a tree of runs of tokens."""
     while len(parts) > 1:

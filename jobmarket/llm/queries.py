@@ -83,6 +83,6 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text that they decode to, as digests."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     ranks = bpe.read_rank_file(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    coded = bpe.decode(bpe.encode(docs, "text", ranks), "token_ids", ranks)
+    coded = bpe.encode_and_decode(docs, "text", ranks)
     return coded.select("doc_id", bpe.token_count(F.col("token_ids")).alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -3,6 +3,7 @@ import random
 import struct
 
 import pytest
+import regex
 import tiktoken
 
 from jobmarket.llm import bpe
@@ -32,6 +33,11 @@ def test_same_ids_as_the_library(ranks, library):
         assert ids(encoder.encode(text)) == library.encode_ordinary(text), repr(text)
 
 
+def test_letters_are_those_of_the_pattern():
+    letter = regex.compile(r"\p{L}")
+    assert not [hex(c) for c in range(0x110000) if chr(c).isalpha() and not letter.match(chr(c))]
+
+
 def test_joined_halves_are_the_whole_encoding(ranks, library):
     encoder, draw = bpe.Encoder(ranks), random.Random(9)
     for letters in ("a", "ab", "the and ing".replace(" ", ""), "-=", "äöü漢"):
@@ -43,6 +49,9 @@ def test_joined_halves_are_the_whole_encoding(ranks, library):
 def test_round_trip(clashing, rows, nothing, ranks, library):
     coded = bpe.decode(bpe.encode(clashing, "text", ranks), "token_ids", ranks)
     found = coded.collect()
+    one_pass = bpe.encode_and_decode(clashing, "text", ranks)
+    assert one_pass.columns == coded.columns
+    assert one_pass.exceptAll(coded).isEmpty()
     assert len(found) == len(rows)
     for row in found:
         assert bytes(row.decoded).decode() == (row.text or "")
