@@ -35,3 +35,9 @@ def test_odd_rows(docs, rows, nothing):
     assert any(removed for _, removed, _ in found.values())
     assert lines.remove_repeated_lines(docs).count() == len(rows)
     assert lines.remove_repeated_lines(nothing).count() == 0
+
+
+def test_long_text_that_repeats_throughout(spark):
+    text = "\n".join(f"row {i % 1000}" for i in range(200_000))
+    row = lines.remove_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_lines, row.text) == (200_000, "\n".join(text.split("\n")[:1000]))
