@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +10,6 @@ from jobmarket.llm.common import WORD, document_key, stored, text_of
 WINDOW = 3
 
 
-def without(texts: pd.Series, gone: pd.Series) -> pd.Series:
-    """The texts without the lines at the places in ``gone``; null where there are none."""
-    def cut(text: str | None, places: np.ndarray | None) -> str | None:
-        if text is None:
-            return None
-        drop = set(places.tolist())
-        return "\n".join([line for i, line in enumerate(text.split("\n")) if i not in drop])
-
-    return pd.Series([cut(*row) for row in zip(texts, gone)], dtype=object)
-
-
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the lines that repeat an earlier run of three lines or more.
 
@@ -48,8 +35,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     later = (windows.join(first, ["run_a", "run_b"])
              .filter(F.struct("doc_id", *key, "at") != F.col("first"))
              .groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("gone")))
-    # Only texts that lose lines go through Python, where the cut takes time in proportion to the text.
-    changed = F.pandas_udf(without, "string")(F.when(F.col("gone").isNotNull(), F.col("text")), F.col("gone"))
-    return texts.join(later, key, "left").select(
-        "doc_id", F.size(F.split("text", "\n")).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce(changed, "text").alias("text"))
+    # The join carries the lines as an array, so that each kept one is reached at once however long the text is.
+    parts = texts.select("doc_id", *key, F.split("text", "\n").alias("parts"))
+    places = F.array_except(F.sequence(F.lit(0), F.array_size("parts") - 1), F.col("gone"))
+    kept = F.when(F.col("gone").isNull(), F.col("parts")).otherwise(F.transform(places, lambda i: F.get("parts", i)))
+    return parts.join(later, key, "left").select(
+        "doc_id", F.array_size("parts").cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("n_removed"), F.array_join(kept, "\n").alias("text"))
