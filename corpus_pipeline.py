@@ -33,12 +33,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its token ids, after a check that they decode to its text."""
+    """Every document with its token ids, after a check that they decode to its text.
+
+    Columns of ``docs`` that are named ``token_ids`` or ``n_tokens`` are replaced.
+    """
     ranks = bpe.read_rank_file(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    coded = bpe.encode_and_decode(docs, "text", ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    broken = F.raise_error(F.concat(F.lit("token ids do not decode to the text of document "), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
-    return coded.select(*docs.columns, F.when(same, F.col("token_ids")).otherwise(broken.cast("binary")).alias("token_ids"),
+    coded = bpe.encode_and_decode(docs.select(F.struct("*").alias("row")), "row.text", ranks)
+    same = F.col("decoded") == F.coalesce("row.text", F.lit("")).cast("binary")
+    broken = F.raise_error(F.concat(F.lit("token ids do not decode to the text of document "), F.coalesce(F.col("row.doc_id").cast("string"), F.lit("null"))))
+    kept = [F.col(f"row.`{name}`") for name in docs.columns if name not in ("token_ids", "n_tokens")]
+    return coded.select(*kept, F.when(same, F.col("token_ids")).otherwise(broken.cast("binary")).alias("token_ids"),
                         bpe.token_count(F.col("token_ids")).alias("n_tokens"))
 
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -17,3 +19,11 @@ def test_odd_rows_go_through_every_stage(spark, small_dir, clashing):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, small_dir), "odd-rows")
     assert docs.filter("n_tokens is null").count() == 0
+
+
+def test_encoding_replaces_token_columns_and_keeps_others(spark, small_dir, docs):
+    named = docs.withColumns({name: F.lit("own") for name in ("token_ids", "n_tokens", "decoded")})
+    result = corpus_pipeline.encode(spark, named, small_dir)
+    assert result.columns == [*docs.columns, "decoded", "token_ids", "n_tokens"]
+    assert result.filter("decoded != 'own'").count() == 0
+    assert result.filter("text is null and n_tokens != 0").count() == 0
