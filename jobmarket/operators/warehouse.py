@@ -256,6 +256,17 @@ class Warehouse:
                         F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
                         (F.col("total") - F.coalesce("inserted", F.lit(0))).cast("long").alias("skipped")))
 
+    def inserted_by(self, batch_no: int) -> DataFrame:
+        """The postings that one run inserted, with the slug they came from and their skill links."""
+        return self.inserted.filter(F.col("batch_no") == batch_no).select(
+            "job_id", surrogate_key("job_id").alias("posting_id"), "keyword_slug",
+            F.greatest(F.size(normalized_skills("skills")), F.lit(0)).cast("long").alias("skill_links"))
+
+    def without_run(self, batch_no: int) -> dict[str, DataFrame]:
+        """The fact and bridge tables as they are when the rows of one run are taken out."""
+        return {name: rows.filter(F.col("batch_no") != batch_no).drop("batch_no")
+                for name, rows in (("fact_job_postings", self.fact), ("bridge_job_skill", self.bridge))}
+
     def surrogate_keys(self) -> DataFrame:
         parts = [
             self.dim_company.select(F.lit("company").alias("entity"), F.col("company_name").alias("natural_key"),
@@ -491,6 +502,13 @@ BRIDGE_JOB_SKILL_SQL = _SQL_SKILL_LINKS + f"""
 SELECT {_SQL_ID.format(k="job_id")} AS posting_id, {_SQL_ID.format(k="skill_name")} AS skill_id FROM links
 """
 
+# Postings that the latest run inserted.
+ROLLBACK_RUN_SQL = _SQL_SKILL_LINKS + f"""
+SELECT job_id, {_SQL_ID.format(k="job_id")} AS posting_id, keyword_slug,
+       (SELECT count(*) FROM links WHERE links.job_id = inserted.job_id) AS skill_links
+FROM inserted WHERE batch_no = (SELECT max(batch_no) FROM staged_postings)
+"""
+
 _SQL_ISO = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
             r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
 

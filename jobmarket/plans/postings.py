@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import activity
 from ..operators import cleaning as C
 from ..operators import merge as M
+from ..operators.drift import selector_drift as _selector_drift
 from ..session import run_folder
 from ..sources import messages
 from ..sources.sinks import append_runs, read_runs, write_state_by_slug
@@ -51,6 +52,10 @@ def refresh_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.refresh_columns(raw_postings(spark, data_dir))
 
 
+def selector_drift(spark: SparkSession, data_dir: str, window: int = 7) -> DataFrame:
+    return _selector_drift(raw_postings(spark, data_dir), window)
+
+
 def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Appends one row per run to the runs table in ``out_dir`` and returns the runs."""
     path = out_dir or run_folder(spark, "runs")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics as A
 from ..operators import merge as M
+from ..operators import skills as S
+from ..operators.history import posting_history as _posting_history
 from ..operators.warehouse import Warehouse, check_constraints as _check_constraints
 from ..session import run_folder
 from ..sources.sinks import write_warehouse_batches
@@ -44,6 +46,13 @@ def staging_as_of_batch(spark: SparkSession, data_dir: str, n: int | None = None
                     "experience_label", "days_ago", "scraped_at", "last_batch_no"))
 
 
+def posting_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes every version of each posting to the history table in ``out_dir`` and returns it."""
+    history, path = _posting_history(staged_postings(spark, data_dir)), out_dir or f"{run_folder(spark, 'history')}/versions"
+    history.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every batch into the warehouse in ``out_dir`` and reports what each inserted."""
     loaded = warehouse(spark, data_dir)
@@ -51,6 +60,18 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return loaded.load_report()
 
 
+def rollback_run(spark: SparkSession, data_dir: str, n: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Writes the fact and bridge tables without the postings that run ``n`` (by default the latest)
+    inserted, and lists these. Dimensions stay as they are."""
+    log = staged_postings(spark, data_dir)
+    if n is None:
+        n = log.agg(F.max("batch_no")).first()[0] or 0
+    loaded, path = Warehouse(log), out_dir or run_folder(spark, "rollback")
+    for name, rows in loaded.without_run(n).items():
+        rows.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return loaded.inserted_by(n)
+
+
 def fact_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).fact_insert_new()
 
@@ -167,6 +188,14 @@ def skill_aliases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return A.skill_aliases(warehouse(spark, data_dir), **options)
 
 
+def skill_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.skill_lifetime(warehouse(spark, data_dir))
+
+
+def noise_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.noise_skills(warehouse(spark, data_dir))
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per slug: log rows, blank ids, state rows, postings it inserted, and state rows
     whose posting another slug inserted first (state_rows = inserted + elsewhere)."""

@@ -32,6 +32,24 @@ def test_states_are_written_by_slug(spark, small_dir, tmp_path):
     assert batches.filter("batch != batch_no").count() == 0
 
 
+def test_a_run_taken_back_leaves_the_others(spark, small_dir, tmp_path):
+    whole = staging.warehouse(spark, small_dir)
+    run = whole.inserted.agg(F.min("batch_no")).first()[0]
+    removed = staging.rollback_run(spark, small_dir, run, str(tmp_path / "without"))
+    fact, bridge = (spark.read.parquet(str(tmp_path / "without" / name)) for name in ("fact_job_postings", "bridge_job_skill"))
+    assert removed.count() == whole.inserted.filter(F.col("batch_no") == run).count() > 0
+    assert fact.join(removed, "posting_id").count() == bridge.join(removed, "posting_id").count() == 0
+    assert fact.count() + removed.count() == whole.fact.count()
+    assert bridge.count() + removed.agg(F.sum("skill_links")).first()[0] == whole.bridge.count()
+    assert staging.rollback_run(spark, small_dir, 10_000).count() == 0
+
+
+def test_history_is_written_with_one_open_version_each(spark, small_dir, tmp_path):
+    history = staging.posting_history(spark, small_dir, str(tmp_path / "history"))
+    assert spark.read.parquet(str(tmp_path / "history")).count() == history.count()
+    assert history.filter("to_batch is null").count() == history.select("keyword_slug", "job_id").distinct().count() > 0
+
+
 def test_loads_are_written_and_repeat_nothing(spark, small_dir, tmp_path):
     for name, load in (("log", staging.load_warehouse), ("files", files.load_staging_files)):
         inserted = load(spark, small_dir, str(tmp_path / name)).agg(F.sum("inserted")).first()[0]
