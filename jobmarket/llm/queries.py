@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmarket.llm import bpe, counting, exact, lines, mixing, passages, quality, sharding, simhash, warc
+from jobmarket.llm import bpe, counting, exact, lines, mixing, passages, quality, sharding, simhash, tokenfiles, warc
 from jobmarket.llm.common import WORD, text_of
 from jobmarket.plans.inputs import table
 from jobmarket.session import run_folder
@@ -86,3 +88,16 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = bpe.encode_and_decode(docs, "text", ranks)
     return coded.select("doc_id", bpe.token_count(F.col("token_ids")).alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents in order and reports what the files hold: place, count and checksum."""
+    path = run_folder(spark, "token-files")
+    vocabulary = tokenfiles.read_vocabulary(spark, tokenizer_file("byte_bpe_50k.json"))
+    tokenfiles.write_tokens(table(spark, data_dir, "documents"), path, vocabulary, end_id=0)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
+
+    return tokenfiles.read_tokens(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", checksum("token_ids").alias("ids_crc32"))
