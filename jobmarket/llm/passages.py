@@ -24,6 +24,7 @@ KEY = ["key_a", "key_b"]
 BASE = 0x9E3779B97F4A7C15 | 3  # odd, so that it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 CACHED_WORDS = 200_000
+WINDOWS_AT_ONCE = 200_000
 
 
 class WordHashes(dict):
@@ -78,6 +79,14 @@ def seeds(words: list[bytes], min_words: int) -> tuple[np.ndarray, ...]:
     return grams[at[first]], stretch, first, count
 
 
+def frame(found: list[tuple], names: list[str]) -> pd.DataFrame:
+    """One frame from the arrays of many texts; each of ``found`` starts with the text's two keys."""
+    size = [len(row[2]) for row in found]
+    keys = np.array([row[:2] for row in found], np.int64)
+    columns = {"key_a": np.repeat(keys[:, 0], size), "key_b": np.repeat(keys[:, 1], size)}
+    return pd.DataFrame(columns | {name: np.concatenate([row[2 + i] for row in found]) for i, name in enumerate(names)})
+
+
 def find_seeds(docs: DataFrame, min_words: int) -> DataFrame:
     """``key_a, key_b, first, windows, anchor, stretch``: one row per anchor of each text."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,25 +97,30 @@ def find_seeds(docs: DataFrame, min_words: int) -> DataFrame:
                     words = words_of(text)
                     if len(words) >= min_words:
                         anchor, stretch, first, count = seeds(words, min_words)
-                        found.append(pd.DataFrame({"key_a": key_a, "key_b": key_b, "first": first.astype("int32"),
-                                                   "windows": count.astype("int32"), "anchor": anchor.view("int64"),
-                                                   "stretch": stretch.view("int64")}))
+                        found.append((key_a, key_b, first.astype("int32"), count.astype("int32"), anchor.view("int64"), stretch.view("int64")))
                 if found:
-                    yield pd.concat(found, ignore_index=True)
+                    yield frame(found, ["first", "windows", "anchor", "stretch"])
 
     return docs.select(*KEY, "text").mapInPandas(rows, "key_a long, key_b long, first int, windows int, anchor long, stretch long")
 
 
 def open_windows(texts: DataFrame, min_words: int) -> DataFrame:
     """``key_a, key_b, first, run_a, run_b`` for every window in the ``stretches`` of each text."""
+    names = ["first", "run_a", "run_b"]
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found, size = [], 0
             for key_a, key_b, text, stretches in zip(batch["key_a"], batch["key_b"], batch["text"], batch["stretches"]):
                 runs = Runs(words_of(text))
                 first = np.concatenate([np.arange(x["first"], x["first"] + x["windows"]) for x in stretches])
-                inner = runs.of(first + 1, min_words - 2)
-                yield pd.DataFrame({"key_a": key_a, "key_b": key_b, "first": first.astype("int32"),
-                                    "run_a": runs.of(first, min_words).view("int64"), "run_b": inner.view("int64")})
+                found.append((key_a, key_b, first.astype("int32"), runs.of(first, min_words).view("int64"), runs.of(first + 1, min_words - 2).view("int64")))
+                size += len(first)
+                if size >= WINDOWS_AT_ONCE:
+                    yield frame(found, names)
+                    found, size = [], 0
+            if found:
+                yield frame(found, names)
 
     return texts.mapInPandas(rows, "key_a long, key_b long, first int, run_a long, run_b long")
 
