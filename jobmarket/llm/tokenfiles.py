@@ -27,7 +27,7 @@ from jobmarket.llm.common import text_of
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space of that pattern other than the space itself.
 BREAKS = "\t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 ROWS_AT_ONCE = 250
 ENCODINGS = {
     "dictionary": {"parquet.enable.dictionary": "true"},
