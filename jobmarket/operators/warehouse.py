@@ -18,7 +18,7 @@ as expressions; dimension tables are only joined for names after aggregation.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import skills as clean_skills
 from ..functions.keys import composite_key, surrogate_key
 from ..functions.text import DIGITS_FROM, DIGITS_TO, WS, ascii_digits, blank_to, iso_date, iso_instant, strip_ws
+from ..session import stored
 from .cleaning import CLEANED_FIELDS
 from .merge import merge_counts, staging_rows
 
@@ -113,7 +114,11 @@ def run_date(batch_no: Column | str, start_date: str) -> Column:
 
 @dataclass
 class Warehouse:
-    """Every warehouse table, derived lazily from one staging log."""
+    """Every warehouse table, derived lazily from one staging log.
+
+    A single report reads only the columns that it needs. A job that needs several tables starts
+    from ``prepared()``, which writes the inserted and offered rows once.
+    """
 
     log: DataFrame
     start_date: str = DEFAULT_START_DATE
@@ -124,7 +129,20 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.log.sparkSession
 
+    def prepared(self) -> Warehouse:
+        """The same warehouse, worked out from the log in one pass and kept in the work folder."""
+        ready = replace(self)
+        ready.versions = stored(self.versions, "offered-postings")
+        ready.slug_order = ready.versions.groupBy("batch_no", "keyword_slug").agg(F.min("min_seq").alias("slug_seq"))
+        ready.inserted = stored(ready.inserted, "inserted-postings")
+        return ready
+
     # -- offers -------------------------------------------------------------------------
+    @cached_property
+    def slug_order(self) -> DataFrame:
+        """Where each slug stands among those of its batch: at its first row."""
+        return staging_rows(self.log).groupBy("batch_no", "keyword_slug").agg(F.min("seq").alias("slug_seq"))
+
     @cached_property
     def versions(self) -> DataFrame:
         """Offered versions: the last row of each (slug, job_id) within each batch.
@@ -144,10 +162,8 @@ class Warehouse:
                  .agg(F.min_by("min_seq", "batch_no").alias("first_seq"), F.min("batch_no").alias("first_batch"),
                       *[F.min_by(c, "batch_no").alias(c) for c in _FIELDS])
                  .withColumnRenamed("first_batch", "batch_no"))
-        slug_order = (staging_rows(self.log).groupBy("batch_no", "keyword_slug")
-                      .agg(F.min("seq").alias("slug_seq")))
         offer = F.struct("batch_no", "slug_seq", "keyword_slug", "first_seq")
-        return (first.join(slug_order, ["batch_no", "keyword_slug"]).withColumn("offer", offer)
+        return (first.join(self.slug_order, ["batch_no", "keyword_slug"]).withColumn("offer", offer)
                 .groupBy("job_id")
                 .agg(F.min("offer").alias("offer"), *[F.min_by(c, "offer").alias(c) for c in _FIELDS])
                 .select("job_id", "offer.batch_no", "offer.keyword_slug", "offer.first_seq", *_FIELDS))
@@ -156,19 +172,24 @@ class Warehouse:
         return self.inserted.select("job_id", "batch_no", "keyword_slug", "first_seq", "title", "scraped_at")
 
     # -- dimensions ----------------------------------------------------------------------
+    @cached_property
+    def offered(self) -> DataFrame:
+        """The rows whose values the dimensions hold, each with its batch."""
+        return self.versions
+
     def _full_date(self, df: DataFrame) -> Column:
         return F.coalesce(iso_date(df["scraped_at"]), run_date(df["batch_no"], self.start_date))
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return (self.versions.select(blank_to("company", "Unknown").alias("company_name"), "batch_no")
+        return (self.offered.select(blank_to("company", "Unknown").alias("company_name"), "batch_no")
                 .groupBy("company_name").agg(F.min("batch_no").alias("batch_no"))
                 .select(surrogate_key("company_name").alias("company_id"), "company_name",
                         iso_instant(F.lit(self.loaded_at)).alias("created_at"), "batch_no"))
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return (self.versions.select(blank_to("location_city", "Unknown").alias("city"),
+        return (self.offered.select(blank_to("location_city", "Unknown").alias("city"),
                                      F.coalesce("location_raw", F.lit("")).alias("location_raw"), "batch_no")
                 .groupBy("city", "location_raw").agg(F.min("batch_no").alias("batch_no"))
                 .select(surrogate_key(composite_key("city", "location_raw")).alias("location_id"),
@@ -180,7 +201,7 @@ class Warehouse:
     @cached_property
     def dim_experience(self) -> DataFrame:
         seeds = self.experience_seeds()
-        offered = (self.versions.select(experience_label("experience_label").alias("label"), "batch_no")
+        offered = (self.offered.select(experience_label("experience_label").alias("label"), "batch_no")
                    .groupBy("label").agg(F.min("batch_no").alias("batch_no")))
         # The seed table is a fixed 31 rows, so broadcasting it is size-safe.
         derived = (offered.join(F.broadcast(seeds.select("label")), "label", "left_anti")
@@ -193,7 +214,7 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        v = self.versions
+        v = self.offered
         days = (v.select(self._full_date(v).alias("full_date"), "batch_no")
                 .groupBy("full_date").agg(F.min("batch_no").alias("batch_no")))
         d = F.col("full_date")
@@ -447,11 +468,9 @@ class BatchLoad(Warehouse):
     def inserted(self) -> DataFrame:
         new = (self.versions.join(self.known_keys, ["keyword_slug", "job_id"], "left_anti")
                .withColumnRenamed("min_seq", "first_seq"))
-        slug_order = (staging_rows(self.log).groupBy("batch_no", "keyword_slug")
-                      .agg(F.min("seq").alias("slug_seq")))
         offer = F.struct("slug_seq", "keyword_slug", "first_seq")
         cols = ["batch_no", "keyword_slug", "first_seq", *_FIELDS]
-        return (new.join(slug_order, ["batch_no", "keyword_slug"])
+        return (new.join(self.slug_order, ["batch_no", "keyword_slug"])
                 .groupBy("job_id").agg(F.min_by(F.struct(*cols), offer).alias("w")).select("job_id", "w.*")
                 .join(self.loaded_ids, "job_id", "left_anti"))
 

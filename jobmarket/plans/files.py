@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..operators.cleaning import CLEANED_FIELDS, cleaned_columns, route_by_keyword
+from ..operators.merge import staging_rows
 from ..operators.warehouse import Warehouse
 from ..sources import envelopes as E
-from ..session import run_folder
+from ..session import run_folder, stored
 from ..sources import messages
 from ..sources.sinks import write_state_by_slug, write_warehouse_batches
 from .inputs import envelope_files
@@ -107,15 +108,22 @@ def backfill_raw_to_staging(spark: SparkSession, data_dir: str, cleaned_at: str
     return write_state_by_slug(state, out_dir or run_folder(spark, "staging-state"))
 
 
-def staging_file_log(files: DataFrame) -> DataFrame:
-    """The jobs of staging files as a staging log with one batch per file, in file_name order.
-    Of an id that a file lists twice the first job counts."""
+def staging_file_warehouse(files: DataFrame) -> Warehouse:
+    """The warehouse that staging files load into, one batch per file, in file_name order.
+
+    Of an id that a file lists twice the first job is inserted. Both feed the dimensions, like every
+    job with an id.
+    """
     jobs = E.jobs(files, "staging").select("file_name", F.col("position").cast("long").alias("seq"), messages.string_member(F.col("job"), "job_id").alias("job_id"),
                                            *E.staging_job_columns(F.col("job")))
     number = F.row_number().over(Window.orderBy("file_name"))  # over one row per file
     batches = files.filter("stage = 'staging'").select("file_name").distinct().select("file_name", number.alias("batch_no"))
-    firsts = jobs.groupBy("file_name", "job_id").agg(F.min_by(F.struct("seq", *E.STAGING_FIELDS), "seq").alias("first"))
-    return firsts.join(batches, "file_name").select("batch_no", F.col("file_name").alias("keyword_slug"), "job_id", "first.*")
+    jobs = stored(jobs.join(batches, "file_name").withColumnRenamed("file_name", "keyword_slug"), "staging-file-jobs")
+    firsts = (jobs.groupBy("keyword_slug", "job_id").agg(F.min_by(F.struct("batch_no", "seq", *E.STAGING_FIELDS), "seq").alias("first"))
+              .select("keyword_slug", "job_id", "first.*"))
+    loaded = Warehouse(firsts).prepared()
+    loaded.offered = staging_rows(jobs)
+    return loaded
 
 
 def load_staging_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,7 +132,7 @@ def load_staging_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     or files without a jobs list load nothing and report ``error``. A file becomes visible only
     when all its tables are written."""
     files = envelope_files(spark, data_dir)
-    write_warehouse_batches(Warehouse(staging_file_log(files)), out_dir or run_folder(spark, "warehouse"))
+    write_warehouse_batches(staging_file_warehouse(files), out_dir or run_folder(spark, "warehouse"))
     parsed = E.parsed(files, "staging")
     status = parsed.select("file_name", (F.col("doc").isNull() | F.col("jobs").isNull()).alias("error"))
     jobs = E.jobs(files, "staging").select("file_name", "position", messages.string_member(F.col("job"), "job_id").alias("job_id"))

@@ -55,7 +55,7 @@ def posting_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every batch into the warehouse in ``out_dir`` and reports what each inserted."""
-    loaded = warehouse(spark, data_dir)
+    loaded = warehouse(spark, data_dir).prepared()
     write_warehouse_batches(loaded, out_dir or run_folder(spark, "warehouse"))
     return loaded.load_report()
 
@@ -66,7 +66,7 @@ def rollback_run(spark: SparkSession, data_dir: str, n: int | None = None, out_d
     log = staged_postings(spark, data_dir)
     if n is None:
         n = log.agg(F.max("batch_no")).first()[0] or 0
-    loaded, path = Warehouse(log), out_dir or run_folder(spark, "rollback")
+    loaded, path = Warehouse(log).prepared(), out_dir or run_folder(spark, "rollback")
     for name, rows in loaded.without_run(n).items():
         rows.write.mode("errorifexists").parquet(f"{path}/{name}")
     return loaded.inserted_by(n)
@@ -105,11 +105,11 @@ def bridge_job_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).surrogate_keys()
+    return warehouse(spark, data_dir).prepared().surrogate_keys()
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _check_constraints(warehouse(spark, data_dir).tables())
+    return _check_constraints(warehouse(spark, data_dir).prepared().tables())
 
 
 def top_skills(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -133,7 +133,7 @@ def daily_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def market_kpis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return A.market_kpis(warehouse(spark, data_dir), **options)
+    return A.market_kpis(warehouse(spark, data_dir).prepared(), **options)
 
 
 def level_share(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -177,7 +177,7 @@ def posting_date_trend(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return A.skill_cooccurrence(warehouse(spark, data_dir), **options)
+    return A.skill_cooccurrence(warehouse(spark, data_dir).prepared(), **options)
 
 
 def company_aliases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -257,7 +257,7 @@ def sink_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Create the warehouse tables and views if absent, write the load, report object sizes."""
     from ..sources.sinks import read_warehouse, register_views, write_warehouse
     path = out_dir or run_folder(spark, "warehouse")
-    write_warehouse(warehouse(spark, data_dir), path, load_id)
+    write_warehouse(warehouse(spark, data_dir).prepared(), path, load_id)
     objects = register_views(read_warehouse(spark, path))
     rows = [(name, "view" if name.startswith("vw_") else "table", df.count()) for name, df in objects.items()]
     return spark.createDataFrame(rows, "object string, kind string, row_count bigint")
@@ -265,4 +265,4 @@ def sink_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids shared by two natural keys of one entity (expected to be empty)."""
-    return warehouse(spark, data_dir).key_collisions()
+    return warehouse(spark, data_dir).prepared().key_collisions()

@@ -15,6 +15,7 @@ from ..functions.text import iso_instant
 from ..session import path_exists, run_folder
 from ..sources import topic as T
 from ..streaming import consumer as S
+from ..streaming import warehouse as W
 from .inputs import topic_messages
 
 STAGING_COLUMNS = ["keyword_slug", "job_id", "url", "keyword", "title", "company", "job_type", "location_raw",
@@ -78,6 +79,16 @@ def stream_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.staging_state(spark, f"{run}/staging").select(*STAGING_COLUMNS)
 
 
+def stream_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loads each new posting into the star schema as its first message arrives, sets undecodable
+    messages aside, and returns the loaded postings. With the same ``out_dir`` it goes on where it stopped."""
+    run = out_dir or run_folder(spark, "stream-to-warehouse")
+    source, base = topic_source(data_dir)
+    W.run_to_warehouse(spark, source, f"{run}/warehouse", f"{run}/checkpoint", base_path=base)
+    S.run_quarantine(spark, source, f"{run}/quarantine", f"{run}/quarantine-checkpoint", base_path=base)
+    return W.streamed_postings(W.read_streamed_warehouse(spark, f"{run}/warehouse"))
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "quarantine")
     source, base = topic_source(data_dir)

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC session time, adaptive execution (runtime
 # broadcast decisions, partition coalescing and skew-join splitting), and no web UI.
@@ -60,6 +60,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder under the work folder and reads it back.
+
+    Steps that follow start from its files, so nothing is worked out twice, and losing an executor
+    costs a task. The folder stays, because the returned table still reads it.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a written table lies at ``path``. Any failure other than its absence is an error."""
     try:

@@ -90,6 +90,11 @@ class StoredWarehouse:
     fact: DataFrame
     bridge: DataFrame
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {"dim_date": self.dim_date, "dim_company": self.dim_company, "dim_location": self.dim_location,
+                "dim_experience": self.dim_experience, "dim_skill": self.dim_skill,
+                "fact_job_postings": self.fact, "bridge_job_skill": self.bridge}
+
 
 def _committed(spark: SparkSession, path: str, table: str) -> DataFrame:
     loads = spark.read.parquet(f"{path}/_loads")
@@ -131,9 +136,7 @@ def read_warehouse(spark: SparkSession, path: str) -> StoredWarehouse:
 
 def register_views(stored: StoredWarehouse) -> dict[str, DataFrame]:
     """Register the seven tables and five report views as temporary views."""
-    objects = {"dim_date": stored.dim_date, "dim_company": stored.dim_company, "dim_location": stored.dim_location,
-               "dim_experience": stored.dim_experience, "dim_skill": stored.dim_skill,
-               "fact_job_postings": stored.fact, "bridge_job_skill": stored.bridge}
+    objects = stored.tables()
     for name, df in objects.items():
         df.createOrReplaceTempView(name)
     views = {name: fn(stored) for name, fn in VIEWS.items()}
@@ -236,7 +239,8 @@ def write_warehouse_batches(wh: Warehouse, path: str) -> list[int]:
     for name, df in _batched(wh).items():
         rows = df.filter(F.col("batch_no").isin(pending)) if name != "dim_experience" else \
             df.filter(F.col("batch_no").isin(pending) | (F.col("batch_no") == 0))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A batch's rows meet in few files; a large batch is split over several tasks.
+        (rows.hint("rebalance", "batch_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_no").parquet(f"{path}/{name}"))
     spark.createDataFrame([(b,) for b in pending], "batch_no int").write.mode("append").parquet(commits)
     return pending

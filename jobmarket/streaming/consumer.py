@@ -4,9 +4,9 @@ Staging is kept as an append-only log with one folder per micro-batch (``batch_i
 Each micro-batch is written with ``overwrite`` to its own folder, so a micro-batch that is
 replayed after a failure (written but not yet committed to the checkpoint) rewrites the
 same rows. Spark records a micro-batch in the checkpoint only after ``foreachBatch``
-returns, so progress is recorded after the staging write. The staging state is the last
-row per key over the log, where a key's messages share one topic partition and arrive in
-offset order.
+returns, so progress is recorded after the staging write. The staging state is the row of
+highest offset per key over the log. A key's messages share one topic partition, so the order
+in which files of the topic are read, and how they are cut into micro-batches, doesn't matter.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ class StagingBatchWriter:
 def staging_state(spark: SparkSession, staging_path: str) -> DataFrame:
     """The staging state over the log: per (slug, job_id) the last-arriving message's fields."""
     log = spark.read.parquet(staging_path)
-    order = F.struct("batch_id", "offset")
+    order = F.struct("offset", "partition")
     return (log.groupBy("keyword_slug", "job_id")
             .agg(F.max_by(F.struct(*_FIELDS, "partition", "offset"), order).alias("w"))
             .select("keyword_slug", "job_id", *[F.col("w")[c].alias(c) for c in _FIELDS],

@@ -84,9 +84,9 @@ def test_a_drain_starts_after_the_last_one(spark, small_dir, tmp_path):
 
 def test_reports_follow_changed_files_and_read_few_columns(spark, small_dir, medium_dir, tmp_path):
     table = tmp_path / "staged_postings.parquet"
-    shutil.copy(f"{small_dir}/staged_postings.parquet", table)
+    shutil.copyfile(f"{small_dir}/staged_postings.parquet", table)
     before = staging.jobs_by_city(spark, str(tmp_path)).agg(F.sum("job_count")).first()[0]
-    shutil.copy(f"{medium_dir}/staged_postings.parquet", table)
+    shutil.copyfile(f"{medium_dir}/staged_postings.parquet", table)
     assert staging.jobs_by_city(spark, str(tmp_path)).agg(F.sum("job_count")).first()[0] > before
     plan = staging.jobs_by_city(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "location_city" in plan and "posted_date_raw" not in plan and "skills" not in plan
