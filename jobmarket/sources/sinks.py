@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,6 +206,8 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
 
 # -- batch-by-batch warehouse --------------------------------------------------------------
 
+ROWS_PER_FILE = 1_000_000
+MOST_TASKS = 10_000
 BATCHED_TABLES = ("dim_date", "dim_company", "dim_location", "dim_experience", "dim_skill",
                   "fact_job_postings", "bridge_job_skill")
 
@@ -236,12 +240,18 @@ def write_warehouse_batches(wh: Warehouse, path: str) -> list[int]:
                .join(done, "batch_no", "left_anti").orderBy("batch_no").collect()]
     if not pending:
         return []
-    for name, df in _batched(wh).items():
-        rows = df.filter(F.col("batch_no").isin(pending)) if name != "dim_experience" else \
-            df.filter(F.col("batch_no").isin(pending) | (F.col("batch_no") == 0))
-        # A batch's rows meet in few files; a large batch is split over several tasks.
-        (rows.hint("rebalance", "batch_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_no").parquet(f"{path}/{name}"))
+    # A batch's rows meet in one task, those of a large batch in several; then few files are written.
+    slices = math.ceil(wh.inserted.count() / len(pending) / ROWS_PER_FILE) or 1
+    slice_of = F.pmod(F.monotonically_increasing_id(), F.lit(slices))
+
+    def write(table: tuple[str, DataFrame]) -> None:
+        name, df = table
+        rows = df.filter(F.col("batch_no").isin(pending) | (F.lit(name == "dim_experience") & (F.col("batch_no") == 0)))
+        (rows.withColumn("_slice", slice_of).repartition(min(len(pending) * slices, MOST_TASKS), "batch_no", "_slice").drop("_slice")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_no").parquet(f"{path}/{name}"))
+
+    with ThreadPoolExecutor(len(BATCHED_TABLES)) as pool:  # the tables don't wait for each other
+        list(pool.map(write, _batched(wh).items()))
     spark.createDataFrame([(b,) for b in pending], "batch_no int").write.mode("append").parquet(commits)
     return pending
 
