@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import WS, strip_ws
 from .warehouse import (DIM_COMPANY_SQL, DIM_SKILL_SQL, INSERTED_POSTINGS_CTE, Warehouse,
                         experience_dimension_sql)
 
@@ -267,25 +268,31 @@ def _alias_groups(names: DataFrame, name_col: str, key: Column, weight: DataFram
             .filter(F.size("variants") >= 2))
 
 
+def company_key(name: Column) -> Column:
+    """A company name without case, extra white space and a trailing dash."""
+    return strip_ws(F.regexp_replace(F.regexp_replace(F.lower(name), f"{WS}*-{WS}*$", ""), f"{WS}+", " "))
+
+
+def skill_key(name: Column | str) -> Column:
+    """A skill name without leading bullets, extra white space and a trailing dash."""
+    bare = F.regexp_replace(name, f"^[·{WS[1:-1]}]+", "")
+    return F.regexp_replace(F.regexp_replace(bare, f"{WS}*-{WS}*$", ""), f"{WS}+", " ")
+
+
 def company_aliases(wh: Warehouse) -> DataFrame:
     """Company names equal up to case, spacing and a trailing dash, for review.
 
     Groups hold only names that normalise to one key, so their size is bounded by the
     spellings of one company, not by its postings.
     """
-    from ..functions.text import WS, strip_ws
-    name = F.col("company_name")
-    key = strip_ws(F.regexp_replace(F.regexp_replace(F.lower(name), f"{WS}*-{WS}*$", ""), f"{WS}+", " "))
+    key = company_key(F.col("company_name"))
     postings = (wh.fact.groupBy("company_id").agg(_count().alias("postings"))
                 .join(wh.dim_company.select("company_id", "company_name"), "company_id").select("company_name", "postings"))
     return _alias_groups(wh.dim_company, "company_name", key, postings, "postings")
 
 
 def skill_aliases(wh: Warehouse) -> DataFrame:
-    from ..functions.text import WS
-    name = F.col("skill_name")
-    key = F.regexp_replace(F.regexp_replace(F.regexp_replace(name, f"^[·{WS[1:-1]}]+", ""),
-                                            f"{WS}*-{WS}*$", ""), f"{WS}+", " ")
+    key = skill_key("skill_name")
     mentions = (wh.bridge.groupBy("skill_id").agg(_count().alias("mentions"))
                 .join(_skill_names(wh), "skill_id").select("skill_name", "mentions"))
     return _alias_groups(wh.dim_skill, "skill_name", key, mentions, "mentions")

@@ -100,3 +100,9 @@ def sink_topic(spark: SparkSession, data_dir: str, bootstrap_servers: str | None
         messages.publish(out, messages.RAW_TOPIC, path=path)
         written = spark.read.parquet(path)
     return written.groupBy("source_file").agg(F.count(F.lit(1)).alias("sent"))
+
+
+def posting_survival(spark: SparkSession, data_dir: str, grace: int = 7) -> DataFrame:
+    """How long postings stay listed per keyword, allowing for those that still are."""
+    from ..operators.trends import posting_survival as run
+    return run(raw_postings(spark, data_dir), grace)

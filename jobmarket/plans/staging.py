@@ -266,3 +266,30 @@ def sink_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids shared by two natural keys of one entity (expected to be empty)."""
     return warehouse(spark, data_dir).prepared().key_collisions()
+
+
+def categorize_skills(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The skill dimension with the field of work that each skill belongs to."""
+    from ..operators.categories import categorize_skills as run
+    return run(warehouse(spark, data_dir).prepared(), **options)
+
+
+def near_reposts(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:
+    from ..operators.similar import near_reposts as run
+    return run(warehouse(spark, data_dir).prepared(), min_similarity)
+
+
+def skill_bundles(spark: SparkSession, data_dir: str, min_postings: int | None = None) -> DataFrame:
+    from ..operators.similar import skill_bundles as run
+    return run(warehouse(spark, data_dir).prepared(), min_postings)
+
+
+def company_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.companies import company_matches as run
+    return run(warehouse(spark, data_dir).prepared())
+
+
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.trends import trend_breaks as run
+    log = staged_postings(spark, data_dir)
+    return run(Warehouse(log).load_report(), log.select("batch_no").distinct())

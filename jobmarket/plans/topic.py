@@ -15,6 +15,7 @@ from ..functions.text import iso_instant
 from ..session import path_exists, run_folder
 from ..sources import topic as T
 from ..streaming import consumer as S
+from ..streaming import gaps as G
 from ..streaming import warehouse as W
 from .inputs import topic_messages
 
@@ -89,6 +90,14 @@ def stream_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None
     return W.streamed_postings(W.read_streamed_warehouse(spark, f"{run}/warehouse"))
 
 
+def stream_crawl_gaps(spark: SparkSession, data_dir: str, max_gap: str = "36 hours", out_dir: str | None = None) -> DataFrame:
+    """Per keyword every stretch longer than ``max_gap`` without a scraped posting; late messages correct it."""
+    run = out_dir or run_folder(spark, "crawl-gaps")
+    source, base = topic_source(data_dir)
+    G.run_crawl_sessions(spark, source, f"{run}/sessions", f"{run}/checkpoint", max_gap, base_path=base)
+    return G.crawl_gaps(spark, f"{run}/sessions", max_gap)
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "quarantine")
     source, base = topic_source(data_dir)
