@@ -140,7 +140,8 @@ def repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
                .agg(F.min(F.struct(*KEY, "first", "windows")).alias("one")).select("one.*")
                .groupBy(*KEY).agg(F.collect_list(F.struct("first", "windows")).alias("stretches")))
     windows = stored(open_windows(docs.join(samples, KEY), min_words), "passage-windows")
-    again = windows.groupBy("run_a", "run_b").agg(F.count("*").alias("n")).filter("n > 1")
+    # Stored, so that the join below shuffles both sides itself and can split a passage that stands in very many texts.
+    again = stored(windows.groupBy("run_a", "run_b").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "passage-repeats")
     matched = windows.join(again, ["run_a", "run_b"]).select(*KEY, "first", (F.col("first") + min_words).alias("end"))
     return settled.unionByName(matched).groupBy(*KEY).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 

@@ -25,6 +25,7 @@ from jobmarket.llm.common import stored, text_of
 
 MIN_SHARED_BYTES = 1000
 READ_BYTES = 1 << 18
+MOST_TASKS = 10_000
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 ID_PREFIX = "urn:page:"
@@ -35,7 +36,7 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes it, and the path within."""
     if re.match(r"file:/|/", path):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
 
 
 def record(page_id: str, uri: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
@@ -63,11 +64,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     html = text_of(html_col)
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), html.alias("html"),
                         F.sha1(html.cast("binary")).alias("digest"))
-    shared = (rows.filter(F.octet_length("html") >= MIN_SHARED_BYTES).groupBy("digest")
-              .agg(F.max("page_id").alias("holder"), F.count("*").alias("copies")).filter("copies > 1").drop("copies"))
-    marked = rows.join(shared, "digest", "left").select(
+    large = F.octet_length("html") >= MIN_SHARED_BYTES
+    # Stored, so that the join is a broadcast while few payloads are shared, and can split a common one otherwise.
+    shared = stored(rows.filter(large).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))
+                    .filter("copies > 1").drop("copies"), "shared-payloads")
+    # Small pages stay out of the join: many of them are empty, which would bring them together.
+    marked = rows.filter(large).join(shared, "digest", "left").unionByName(rows.filter(~large), allowMissingColumns=True).select(
         F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html", "digest",
-        F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder").cast("string")).alias("refers_to"))
+        F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder").cast("string")).alias("refers_to"))  # null without a holder
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, within = open_store(folder)
@@ -232,6 +236,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
             if rows:
                 yield pd.DataFrame(rows, columns=columns)
 
-    return archives.select("path").mapInPandas(
+    tasks = min(max(archives.count(), 1), MOST_TASKS)
+    return archives.select("path").coalesce(1).repartition(tasks).mapInPandas(  # the list is small, the files are not
         read, "path string, start long, length long, record_type string, page_id string, url string, refers_to string, "
               "payload_bytes long, payload_digest string, payload binary")
