@@ -293,3 +293,13 @@ def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.trends import trend_breaks as run
     log = staged_postings(spark, data_dir)
     return run(Warehouse(log).load_report(), log.select("batch_no").distinct())
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the warehouse with every posting brought up to its staging row, and lists what changed."""
+    from ..operators.refresh import refresh
+    tables, report = refresh(warehouse(spark, data_dir).prepared())
+    path = out_dir or run_folder(spark, "refreshed")
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return report

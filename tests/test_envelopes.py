@@ -114,3 +114,24 @@ def test_backfill_first_positions(spark, envelope):
     assert {r["job_id"] for r in got} == set(order)
     for r in got:
         assert r["first_pos"] in order[r["job_id"]]
+
+
+def test_every_listed_job_feeds_the_dimensions(spark, tmp_path):
+    """A staging file made up for the test, which lists one id twice."""
+    import json
+
+    from jobmarket.plans import files as jobs
+    from jobmarket.sources.sinks import read_warehouse_batches
+    listed = [{"job_id": "a", "title": "first", "company": "One", "scraped_at": "2026-09-01T00:00:00+00:00", "skills": ["sql"]},
+              {"job_id": "a", "title": "second", "company": "Two", "scraped_at": "2026-09-02T00:00:00+00:00", "skills": ["go"]},
+              {"job_id": "", "company": "No id"}]
+    rows = [("x/staging/staging_k.json", "staging", json.dumps({"metadata": {}, "jobs": listed}))]
+    files = spark.createDataFrame(rows, "file_name string, stage string, content string").selectExpr("file_name", "stage", "timestamp'2026-09-03' written_at", "content")
+    files.write.parquet(str(tmp_path / "envelope_files.parquet"))
+    report = jobs.load_staging_files(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [(r.inserted, r.skipped, r.error) for r in report] == [(1, 2, False)]
+    loaded = read_warehouse_batches(spark, str(tmp_path / "out"))
+    assert [r.title for r in loaded.fact.collect()] == ["first"]
+    assert {r.company_name for r in loaded.dim_company.collect()} == {"One", "Two"}
+    assert {str(r.full_date) for r in loaded.dim_date.collect()} == {"2026-09-01", "2026-09-02"}
+    assert [r.skill_name for r in loaded.dim_skill.collect()] == ["sql"]
