@@ -57,7 +57,8 @@ def trend_breaks(report: DataFrame, runs: DataFrame) -> DataFrame:
     ``report`` is the warehouse's load report and ``runs`` holds every ``batch_no``. Differences between
     days of a seven-run pattern are taken out first. One series has a value for each run, so it fits a task.
     """
-    grid = report.select("keyword_slug").distinct().join(F.broadcast(runs.groupBy().agg(F.array_sort(F.collect_set("batch_no")).alias("runs"))))
+    every_run = runs.agg(F.collect_set("batch_no")).scalar()
+    grid = report.select("keyword_slug").distinct().withColumn("runs", every_run)
     series = (grid.select("keyword_slug", F.explode("runs").alias("batch_no")).join(report, ["keyword_slug", "batch_no"], "left")
               .select("keyword_slug", "batch_no", F.coalesce("inserted", F.lit(0)).cast("double").alias("inserted")))
 
