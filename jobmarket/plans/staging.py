@@ -15,7 +15,7 @@ from ..operators import merge as M
 from ..operators import skills as S
 from ..operators.history import posting_history as _posting_history
 from ..operators.warehouse import Warehouse, check_constraints as _check_constraints
-from ..session import run_folder
+from ..session import path_exists, run_folder
 from ..sources.sinks import write_warehouse_batches
 from .inputs import staged_postings
 
@@ -26,9 +26,15 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def upsert_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes each batch of the log as its own partition and returns the state that they merge into."""
+    """Writes each batch of the log as its own partition and returns the state that they merge into.
+
+    With the same ``out_dir`` only batches that are not there yet are written.
+    """
     log, path = staged_postings(spark, data_dir), out_dir or run_folder(spark, "staging")
-    log.withColumn("batch", F.col("batch_no")).write.mode("errorifexists").partitionBy("batch").parquet(path)
+    new = log
+    if path_exists(spark, path):
+        new = log.join(spark.read.schema(log.schema).parquet(path).select("batch_no").distinct(), "batch_no", "left_anti")
+    new.withColumn("batch", F.col("batch_no")).write.mode("append").partitionBy("batch").parquet(path)
     return M.upsert_staging(spark.read.schema(log.schema).parquet(path))
 
 

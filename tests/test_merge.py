@@ -94,3 +94,19 @@ def test_state_writers(spark, small_dir, tmp_path):
         total += len(doc["jobs"])
     assert total == state.count()
     assert set(crawl.RAW_FIELDS) == set(json.load(open(files[0], encoding="utf-8"))["jobs"][0])
+
+
+def test_only_new_batches_are_written(spark, small_dir, tmp_path):
+    from jobmarket.plans import staging
+    log, out = spark.read.parquet(f"{small_dir}/staged_postings.parquet"), str(tmp_path / "staging")
+    last = log.agg({"batch_no": "max"}).first()[0]
+    files = lambda: {str(path) for path in (tmp_path / "staging").rglob("*.parquet")}
+    log.filter(f"batch_no < {last}").write.parquet(str(tmp_path / "early" / "staged_postings.parquet"))
+    staging.upsert_staging(spark, str(tmp_path / "early"), out)
+    early = files()
+    state = staging.upsert_staging(spark, small_dir, out)
+    assert {path.split("batch=")[1].split("/")[0] for path in files() - early} == {str(last)}
+    assert sorted(map(str, state.collect())) == sorted(map(str, staging.upsert_staging(spark, small_dir).collect()))
+    whole = files()
+    staging.upsert_staging(spark, small_dir, out)
+    assert files() == whole
