@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WS, iso_date, strip_ws
 from .analytics import _SQL_ISO_DATE, _SQL_WS, half_up_percent
+from .crawl import KNOWN_TERMS
 from .warehouse import DIM_COMPANY_SQL, INSERTED_POSTINGS_CTE, Warehouse, normalized_skills
 
-# Terms of employment that stand beside the skills on a job card.
-JOB_TERMS = ["on-site", "hybrid", "remote", "full time", "part time", "internship", "freelance / project", "freelance",
-             "contract", "temporary", "volunteer"]
-
 
 def skill_lifetime(wh: Warehouse) -> DataFrame:
     """First and last scrape date of each skill's postings and the runs that inserted them.
@@ -38,7 +35,7 @@ def noise_skills(wh: Warehouse) -> DataFrame:
     companies = wh.dim_company.select(plain_name(F.col("company_name")).alias("plain")).distinct().withColumn("kind", F.lit("company"))
     named = (wh.dim_skill.select("skill_id", "skill_name", plain_name(F.col("skill_name")).alias("plain")).filter("plain != ''")
              .join(companies, "plain", "left")
-             .withColumn("kind", F.coalesce("kind", F.when(F.col("plain").isin(JOB_TERMS), F.lit("job term"))))
+             .withColumn("kind", F.coalesce("kind", F.when(F.col("plain").isin(KNOWN_TERMS), F.lit("job term"))))
              .filter(F.col("kind").isNotNull()))
     mentions = wh.bridge.groupBy("skill_id").agg(F.count(F.lit(1)).alias("mentions"))
     return (named.join(mentions, "skill_id")
@@ -69,7 +66,7 @@ NOISE_SKILLS_SQL = _MENTIONS_CTE + f""",
 counts AS (SELECT skill_name, {_plain_sql("skill_name")} AS plain, count(*) AS mentions FROM mentions WHERE skill_name <> '' GROUP BY 1),
 companies AS (SELECT DISTINCT {_plain_sql("company_name")} AS plain FROM ({DIM_COMPANY_SQL})),
 kinds AS (SELECT *, CASE WHEN plain IN (SELECT plain FROM companies) THEN 'company'
-                         WHEN plain IN ({", ".join(f"'{term}'" for term in JOB_TERMS)}) THEN 'job term' END AS kind FROM counts)
+                         WHEN plain IN ({", ".join(f"'{term}'" for term in KNOWN_TERMS)}) THEN 'job term' END AS kind FROM counts)
 SELECT skill_name, kind, mentions,
        ((mentions * 20000 + (SELECT sum(mentions) FROM counts)) // (2 * (SELECT sum(mentions) FROM counts))) / 100.0 AS pct
 FROM kinds WHERE kind IS NOT NULL AND plain <> ''

@@ -137,6 +137,16 @@ class Warehouse:
         ready.inserted = stored(ready.inserted, "inserted-postings")
         return ready
 
+    def for_report(self, *fields: str) -> Warehouse:
+        """The same warehouse for a report that reads the inserted postings several times but only needs
+        ``fields`` of them. They are worked out once; the other fields are null, and dimensions hold
+        what inserted postings refer to."""
+        ready, columns = replace(self), self.inserted.schema
+        used = stored(self.inserted.select("job_id", "batch_no", "keyword_slug", "first_seq", *fields), "reported-postings")
+        ready.inserted = used.select(*[F.col(c.name) if c.name in used.columns else F.lit(None).cast(c.dataType).alias(c.name) for c in columns])
+        ready.offered = ready.inserted
+        return ready
+
     # -- offers -------------------------------------------------------------------------
     @cached_property
     def slug_order(self) -> DataFrame:

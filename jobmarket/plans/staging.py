@@ -119,7 +119,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_skills(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return A.top_skills(warehouse(spark, data_dir), **options)
+    return A.top_skills(warehouse(spark, data_dir).for_report("skills"), **options)
 
 
 def jobs_by_city(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -139,11 +139,11 @@ def daily_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def market_kpis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return A.market_kpis(warehouse(spark, data_dir).prepared(), **options)
+    return A.market_kpis(warehouse(spark, data_dir).for_report("company", "location_city", "location_raw", "scraped_at", "skills"), **options)
 
 
 def level_share(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return A.level_share(warehouse(spark, data_dir), **options)
+    return A.level_share(warehouse(spark, data_dir).for_report("experience_label"), **options)
 
 
 def city_level_matrix(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -183,7 +183,7 @@ def posting_date_trend(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return A.skill_cooccurrence(warehouse(spark, data_dir).prepared(), **options)
+    return A.skill_cooccurrence(warehouse(spark, data_dir).for_report("skills"), **options)
 
 
 def company_aliases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
