@@ -1,12 +1,8 @@
 """Repost clusters: connected components of job ids linked by shared attributes.
 
 Two ids are linked when they share a link (URL without its query string) or the same
-(normalised title, company, city). Instead of materialising id pairs, every id is joined to
-its attribute values (a bipartite graph), and component labels are propagated with
-aggregates: each value takes the smallest label of its ids, then each id the smallest label
-of its values. A hot value (say one company's many reposts) is reduced by partial
-aggregation; no group is ever expanded into pairs. Iterations stop when no label changes;
-lineage is cut with ``checkpoint()`` into the session's checkpoint folder every few rounds.
+(normalised title, company, city). Of the ids that share a value the smallest one stands for all:
+each other id is linked to it, so a value that many reposts share is never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from ..session import work_dir
+from ..session import stored
+from .components import connected
 
 EXCLUDED_COMPANIES = ["", "Unknown", "Confidential"]
 
@@ -31,38 +28,12 @@ def link_keys(state: DataFrame) -> DataFrame:
     return edges.filter(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
-    """(job_id, cluster_id) where cluster_id is the smallest job_id reachable via shared keys.
-
-    Rounds repeat until no label changes, with no cap, so the result is exact whatever the
-    components' diameter; each round's labels are cached (or checkpointed every few rounds
-    to cut lineage) and the previous round's cache is dropped.
-    """
-    work_dir(edges.sparkSession)  # checkpoint() needs the shared checkpoint folder
-    labels = edges.select("job_id").distinct().withColumn("label", F.col("job_id"))
-    previous = None
-    rounds = 0
-    while True:
-        rounds += 1
-        key_label = (edges.join(labels, "job_id").groupBy("key").agg(F.min("label").alias("key_label")))
-        new = (edges.join(key_label, "key").groupBy("job_id").agg(F.min("key_label").alias("cand"))
-               .join(labels, "job_id")
-               .select("job_id", F.least("label", "cand").alias("label"), (F.col("cand") < F.col("label")).alias("moved")))
-        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.persist()
-        changed = new.filter("moved").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.select("job_id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
-
-
 def repost_clusters(state: DataFrame) -> DataFrame:
-    """One row per job_id in a component of two or more ids: cluster_id and size."""
-    ids = state.select("job_id", "url", "title", "company", "location_city")
+    """One row per job_id in a component of two or more ids: cluster_id, its smallest job_id, and size."""
     # One node per distinct job_id; an id staged under several slugs contributes all its rows' links.
-    comps = connected_components(link_keys(ids))
-    sizes = comps.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
-    return (comps.join(sizes, "cluster_id").filter(F.col("size") >= 2)
-            .select("job_id", "cluster_id", F.col("size").cast("long")))
+    keys = link_keys(state.select("job_id", "url", "title", "company", "location_city"))
+    # Stored, so that the join shuffles both sides itself and can split a value that very many ids share.
+    first = stored(keys.groupBy("key").agg(F.min("job_id").alias("b"), F.count("*").alias("ids")).filter("ids > 1"), "first-postings")
+    members = connected(keys.join(first, "key").select(F.col("job_id").alias("a"), "b"))
+    sizes = stored(members.groupBy("root").agg(F.count("*").alias("size")), "cluster-sizes")
+    return members.join(sizes, "root").select(F.col("node").alias("job_id"), F.col("root").alias("cluster_id"), "size")
