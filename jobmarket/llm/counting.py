@@ -33,24 +33,29 @@ class PieceCounter(dict):
         for piece, score in pieces:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.longest = max(len(piece) for piece, _ in pieces)
+        self.kept = self.longest + 4096
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
 
     def __missing__(self, chunk: str) -> int:
-        scores, counts = [0.0], [0]
-        ends: list[list] = [[] for _ in chunk]
-        for end, match in self.automaton.iter(chunk):  # at each end the longest match comes first
-            ends[end].append(match)
-        for end, (character, matches) in enumerate(zip(chunk, ends)):
+        scores, counts = [0.0], [0]  # of the last places only, as far back as a piece can reach
+        found = self.automaton.iter(chunk)  # at each end the longest match comes first
+        at, match = next(found, (-1, None))
+        for end, character in enumerate(chunk):
             best, count, single = None, 0, False
-            for length, score in matches:
-                total = scores[end + 1 - length] + score
+            while at == end:
+                length, score = match
+                total = scores[-length] + score
                 single |= length == 1
                 if best is None or total > best:
-                    best, count = total, counts[end + 1 - length] + 1
-            if not single and (best is None or scores[end] + self.unknown > best):
-                best, count = scores[end] + self.unknown, counts[end] + len(character.encode())
+                    best, count = total, counts[-length] + 1
+                at, match = next(found, (-1, None))
+            if not single and (best is None or scores[-1] + self.unknown > best):
+                best, count = scores[-1] + self.unknown, counts[-1] + len(character.encode())
             scores.append(best)
             counts.append(count)
+            if len(scores) > self.kept:
+                del scores[:-self.longest], counts[:-self.longest]
         if len(chunk) <= CACHED_CHARS:
             if len(self) >= CACHED_CHUNKS:
                 self.clear()

@@ -15,7 +15,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Lines end at a line feed and are compared without spaces around them; lines without a word are
     passed over and stay. Of equal windows the first one by id and place stays, within and across
-    documents, and the lines of all later ones go. Returns ``doc_id, n_lines, n_removed, text``.
+    documents, and the lines of all later ones go. A later one may overlap the first: of four equal
+    lines in a row one is left, as both windows hold the other three. Returns ``doc_id, n_lines, n_removed, text``.
     A null text is empty. Rows that repeat id and text count as one document, so neither loses
     lines to the other. A null id comes first.
     """
@@ -30,8 +31,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .withColumn("window", F.slice("lines", F.col("i") + 1, WINDOW))
         .select("doc_id", *key, F.xxhash64("window.a").alias("run_a"), F.hash("window.b").alias("run_b"), F.col("window.at").alias("at")),
         "line-windows")
-    first = (windows.groupBy("run_a", "run_b")
-             .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", *key, "at")).alias("first")).filter("n > 1"))
+    # Stored, so that the join below shuffles both sides itself and can split lines that stand in very many texts.
+    first = stored(windows.groupBy("run_a", "run_b").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", *key, "at")).alias("first"))
+                   .filter("n > 1"), "line-repeats")
     later = (windows.join(first, ["run_a", "run_b"])
              .filter(F.struct("doc_id", *key, "at") != F.col("first"))
              .groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("gone")))

@@ -2,28 +2,29 @@
 
 Links are pairs of fingerprints that differ in few bits. With the 64 bits cut into more blocks
 than bits may differ, some blocks of every linked pair are equal. So each choice of equal blocks
-puts these in front and deals the fingerprints out by them. A task then holds the tries of its
-dealt values and walks pairs of nodes down together: it adds up the bits in which the nodes
+puts these in front and deals the fingerprints out by them. Many fingerprints with the same ones
+are dealt out again by parts of the other bits, of which one is equal too. A task then holds the
+tries of its dealt values and walks pairs of nodes down together: it adds up the bits in which the nodes
 differ and drops a pair as soon as the sum passes the limit.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.llm.common import document_key, stored, text_of
-from jobmarket.llm.components import connected
+from jobmarket.operators.components import connected
 
 HASH_SEED = 42
 BLOCKS = 6
 PAIRS_AT_ONCE = 1 << 18
+LARGE_GROUP = 20_000
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -69,6 +70,30 @@ def reorder(values: np.ndarray, order: list[tuple[int, int]]) -> np.ndarray:
     return out
 
 
+def mask(bits: list[int]) -> Column:
+    """A signed 64-bit number with these bits set."""
+    return F.lit(int(np.uint64(sum(1 << bit for bit in bits)).view("int64"))).cast("long")
+
+
+def deal(prints: DataFrame, orders: list[tuple[int, list[tuple[int, int]]]], max_bits: int, large_group: int) -> DataFrame:
+    """``fingerprint, choice, top, part``: linked values agree in the last three at least once.
+
+    ``top`` holds the equal blocks of a choice. Values in a group of more than ``large_group`` come once
+    for each of ``max_bits + 1`` parts of their other bits: linked ones differ in fewer parts than that.
+    """
+    tops, parts = [], []
+    for number, (equal_bits, order) in enumerate(orders):
+        bits = [bit for low, width in order for bit in range(low, low + width)]
+        tops.append(F.struct(F.lit(number).alias("choice"), F.col("fingerprint").bitwiseAND(mask(bits[:equal_bits])).alias("top")))
+        parts.append(F.array(*[mask(bits[equal_bits + i::max_bits + 1]) for i in range(max_bits + 1)]))
+    dealt = prints.select("fingerprint", F.inline(F.array(*tops)))
+    large = stored(dealt.groupBy("choice", "top").count().filter(F.col("count") > large_group)
+                   .select("choice", "top", F.get(F.array(*parts), "choice").alias("masks")), "large-groups")
+    again = F.transform("masks", lambda x: F.struct(x.alias("mask"), F.col("fingerprint").bitwiseAND(x).alias("bits")))
+    return (dealt.join(large, ["choice", "top"], "left")
+            .select("fingerprint", "choice", "top", F.explode_outer(again).alias("part")))
+
+
 class Forest:
     """Sets of positions that links join, each named by its smallest position."""
 
@@ -129,7 +154,8 @@ def linked(values: np.ndarray, equal_bits: int, max_bits: int) -> np.ndarray:
     return forest.root
 
 
-def near_links(prints: DataFrame, max_bits: int, blocks: int = BLOCKS, values_per_task: int = 100_000) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int, blocks: int = BLOCKS, values_per_task: int = 100_000,
+               large_group: int = LARGE_GROUP) -> DataFrame:
     """Links ``a, b`` that join all distinct ``fingerprint`` values within ``max_bits`` bits.
 
     A set of values that all link to each other gives one link for each value, not one for each
@@ -138,18 +164,11 @@ def near_links(prints: DataFrame, max_bits: int, blocks: int = BLOCKS, values_pe
     orders = block_orders(blocks, max_bits)
     tasks = max(1, prints.count() * len(orders) // values_per_task)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = batch["fingerprint"].to_numpy("int64").view("uint64")
-            for number, (equal_bits, order) in enumerate(orders):
-                tops = reorder(values, order) >> np.uint64(64 - equal_bits)
-                yield pd.DataFrame({"choice": np.int32(number), "top": tops.view("int64"), "fingerprint": values.view("int64")})
-
     def join(group: pd.DataFrame) -> pd.DataFrame:
         found = []
         for number, part in group.groupby("choice"):
             equal_bits, order = orders[number]
-            original = part["fingerprint"].to_numpy("int64").view("uint64")
+            original = part["fingerprint"].drop_duplicates().to_numpy("int64").view("uint64")
             values = reorder(original, order)
             sort = np.argsort(values)
             roots = linked(values[sort], equal_bits, max_bits)
@@ -158,9 +177,9 @@ def near_links(prints: DataFrame, max_bits: int, blocks: int = BLOCKS, values_pe
             found.append(pd.DataFrame({"a": own[moved], "b": own[roots[moved]]}))
         return pd.concat(found)
 
-    return (prints.select("fingerprint").mapInPandas(deal, "choice int, top long, fingerprint long")
-            .groupBy(F.pmod(F.xxhash64("choice", "top"), F.lit(tasks)).alias("task"))
-            .applyInPandas(join, "a long, b long"))
+    task = F.pmod(F.xxhash64("choice", "top", "part"), F.lit(tasks))
+    return (deal(prints, orders, max_bits, large_group).select("choice", "fingerprint", task.alias("task"))
+            .groupBy("task").applyInPandas(join, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
@@ -179,7 +198,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected(near_links(distinct, max_bits))
     members = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
                .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
-    groups = members.groupBy("root").agg(F.min("first").alias("first"))
+    # Stored, so that the join below shuffles both sides itself and can split a very large group.
+    groups = stored(members.groupBy("root").agg(F.min("first").alias("first")), "near-duplicate-groups")
     named = members.select("fingerprint", "root").join(groups, "root").select("fingerprint", "first")
     return prints.join(named, "fingerprint").select(
         "doc_id", "key_a", "key_b", "fingerprint", F.col("first.doc_id").alias("component_id"),

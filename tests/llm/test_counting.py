@@ -26,6 +26,12 @@ def test_ties_and_unknown_characters():
     assert counter.count("ad漢") == 1 + 1 + 3
 
 
+def test_long_texts_without_spaces():
+    pieces = [("▁", -3.0), ("a", -2.0), ("b", -2.0), ("ab", -3.5), ("bab", -4.5), ("▁a", -5.0)]
+    text = "".join(random.Random(4).choices("ab", k=30_000))
+    assert counting.PieceCounter(pieces).count(text) == reference(pieces, text)
+
+
 def test_counts_match_the_library(spark, clashing, rows, nothing, tokenizers):
     pieces = counting.read_pieces(spark, os.path.join(tokenizers, "piece_bpe_32k.model"))
     found = counting.count_tokens(clashing, pieces)

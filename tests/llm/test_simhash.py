@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from jobmarket.llm import simhash
-from jobmarket.llm.components import connected
+from jobmarket.operators.components import connected
 
 
 def plain_print(text, size=4):
@@ -73,8 +73,16 @@ def test_one_document_of_each_group_stays(clashing):
     assert left.count() == groups
 
 
-def test_components_of_chains_and_stars(spark):
-    chain = [(i, i + 1) for i in range(100)]
-    star = [(200, i) for i in range(201, 260)]
-    found = {r.node: r.root for r in connected(spark.createDataFrame([*chain, *star, (300, 300), (7, 6)], "a long, b long")).collect()}
-    assert all(found[i] == 0 for i in range(1, 101)) and all(found[i] == 200 for i in range(201, 260)) and 300 not in found
+def test_large_groups_are_dealt_again(spark):
+    draw = random.Random(5)
+    same = draw.getrandbits(64)
+    values = {same ^ (draw.getrandbits(30) << draw.choice([0, 17, 34])) for _ in range(300)}
+    for value in list(values)[:100]:
+        values.add(value ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5))))
+    signed = {value: value - (value >> 63 << 64) for value in values}
+    prints = spark.createDataFrame([(value,) for value in signed.values()], "fingerprint long")
+    expected = plain_roots(sorted(values), 4)
+    for large_group in (5, 10_000):
+        found = {r.node: r.root for r in connected(simhash.near_links(prints, 4, values_per_task=500, large_group=large_group)).collect()}
+        pairs = {(found.get(signed[value], signed[value]), expected[value]) for value in values}
+        assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
