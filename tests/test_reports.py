@@ -4,34 +4,39 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
+from jobmarket.operators import activity, drift, skills
 from jobmarket.operators import analytics as A
 from jobmarket.operators.approx import approx_market_kpis, approx_top_skills
 from jobmarket.operators.clusters import repost_clusters
+from jobmarket.operators.crawl import KNOWN_TERMS
 from jobmarket.operators.merge import upsert_staging
 from jobmarket.operators.warehouse import Warehouse
-from jobmarket.plans import inputs
+from jobmarket.plans import inputs, staging
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def built(request, spark, data_root):
-    log = inputs.staged_postings(spark, f"{data_root}/{request.param}")
+    folder = f"{data_root}/{request.param}"
+    log = inputs.staged_postings(spark, folder)
     wh = Warehouse(log)
     fact = wh.fact.collect()
     bridge = wh.bridge.collect()
-    skills = {r["skill_id"]: r["skill_name"] for r in wh.dim_skill.collect()}
+    names = {r["skill_id"]: r["skill_name"] for r in wh.dim_skill.collect()}
     levels = {r["experience_id"]: r["level"] for r in wh.dim_experience.collect()}
     cities = {r["location_id"]: r["city"] for r in wh.dim_location.collect()}
     companies = {r["company_id"]: r["company_name"] for r in wh.dim_company.collect()}
     dates = {r["date_id"]: r["full_date"] for r in wh.dim_date.collect()}
     links = defaultdict(set)
     for b in bridge:
-        links[b["posting_id"]].add(skills[b["skill_id"]])
+        links[b["posting_id"]].add(names[b["skill_id"]])
     return dict(wh=wh, log=log, fact=fact, bridge=bridge, links=links, levels=levels, cities=cities,
-                companies=companies, dates=dates, skills=skills)
+                companies=companies, dates=dates, skills=names, folder=folder)
 
 
 def close(a, b):
@@ -164,3 +169,88 @@ def test_repost_clusters(built):
     expected = {j: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for j in g}
     got = {r["job_id"]: (r["cluster_id"], r["size"]) for r in repost_clusters(upsert_staging(built["log"])).collect()}
     assert got == expected
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def raw(request, spark, data_root):
+    table = inputs.table(spark, f"{data_root}/{request.param}", "raw_postings")
+    return table, table.collect()
+
+
+def test_postings_under_several_keywords(raw):
+    table, rows = raw
+    found, ids = defaultdict(dict), defaultdict(set)
+    for r in sorted(rows, key=lambda r: (r["batch_no"], r["seq"])):
+        if r["job_id"]:
+            found[r["job_id"]].setdefault(r["keyword"], None)  # keeps the order of arrival
+            ids[r["keyword"]].add(r["job_id"])
+    got = {r["job_id"]: (r["keywords"], r["n_keywords"], r["first_keyword"]) for r in activity.cross_keyword_postings(table).collect()}
+    assert got == {job: (sorted(words), len(words), next(iter(words))) for job, words in found.items() if len(words) >= 2}
+    overlap = {(r["keyword_a"], r["keyword_b"]): (r["shared"], r["jaccard"]) for r in activity.keyword_overlap(table).collect()}
+    expected = {(a, b): (len(ids[a] & ids[b]), len(ids[a] & ids[b]) / len(ids[a] | ids[b]))
+                for a, b in combinations(sorted(ids), 2) if ids[a] & ids[b]}
+    assert overlap.keys() == expected.keys()
+    assert all(overlap[k][0] == expected[k][0] and close(overlap[k][1], expected[k][1]) for k in overlap)
+
+
+def test_selector_drift(raw):
+    table, rows = raw
+    total, missed = Counter(), Counter()
+    for r in rows:
+        total[r["batch_no"], r["keyword"]] += 1
+        for field in drift.FIELDS:
+            missed[r["batch_no"], r["keyword"], field] += not r[field] or r[field] == drift.TEXT_DEFAULTS.get(field)
+    got = {(r["batch_no"], r["keyword"], r["field"]): r for r in drift.selector_drift(table).collect()}
+    assert got.keys() == missed.keys()
+    for (run, keyword, field), r in got.items():
+        before = sum(total[run - i, keyword] for i in range(1, 8))
+        share = missed[run, keyword, field] / total[run, keyword]
+        assert (r["postings"], r["defaulted"]) == (total[run, keyword], missed[run, keyword, field]) and close(r["share"], share)
+        if before:
+            earlier = sum(missed[run - i, keyword, field] for i in range(1, 8)) / before
+            assert close(r["previous_share"], earlier) and close(r["change"], share - earlier)
+        else:
+            assert r["previous_share"] is None and r["change"] is None
+
+
+def test_posting_dates(built):
+    expected = Counter(None if f["days_ago"] is None else built["dates"][f["scraped_date_id"]] - dt.timedelta(days=f["days_ago"])
+                       for f in built["fact"])
+    assert {r["posted_date"]: r["postings"] for r in A.posting_date_trend(built["wh"]).collect()} == expected
+
+
+def test_reconciled_counts(built, spark):
+    log = built["log"].collect()
+    owner = {r["job_id"]: r["keyword_slug"] for r in built["wh"].inserted.select("job_id", "keyword_slug").collect()}
+    expected = {}
+    for slug in {r["keyword_slug"] for r in log}:
+        rows = [r["job_id"] for r in log if r["keyword_slug"] == slug]
+        state = {job for job in rows if job}
+        own = sum(owner[job] == slug for job in state)
+        expected[slug] = (len(rows), rows.count(""), len(state), own, len(state) - own)
+    assert {r[0]: tuple(r)[1:] for r in staging.reconcile_counts(spark, built["folder"]).collect()} == expected
+
+
+def test_skill_lifetime(built):
+    days, runs = defaultdict(set), defaultdict(set)
+    for r in built["wh"].inserted.select("batch_no", "scraped_at", "skills").collect():
+        for skill in {s.strip().lower() for s in r["skills"] or [] if s} - {""}:
+            runs[skill].add(r["batch_no"])
+            try:
+                days[skill].add(dt.date.fromisoformat((r["scraped_at"] or "")[:10]))
+            except ValueError:
+                pass  # a posting without a valid date counts for the runs only
+    got = {r["skill_name"]: (r["first_date"], r["last_date"], r["runs"]) for r in skills.skill_lifetime(built["wh"]).collect()}
+    assert got == {s: (min(days[s], default=None), max(days[s], default=None), sorted(runs[s])) for s in runs}
+
+
+def test_noise_skills(built):
+    def plain(name):
+        return " ".join(re.sub(r"\s*-\s*$", "", re.sub(r"^[·\s]+", "", name.lower())).split())
+
+    companies = {plain(name) for name in built["companies"].values()}
+    mentions = Counter(built["skills"][b["skill_id"]] for b in built["bridge"])
+    kinds = {s: "company" if plain(s) in companies else "job term" if plain(s) in KNOWN_TERMS else None for s in mentions if plain(s)}
+    got = {r["skill_name"]: (r["kind"], r["mentions"], float(r["pct"])) for r in skills.noise_skills(built["wh"]).collect()}
+    total = len(built["bridge"])
+    assert got == {s: (kind, mentions[s], (20000 * mentions[s] + total) // (2 * total) / 100) for s, kind in kinds.items() if kind}
