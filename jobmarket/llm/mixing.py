@@ -49,7 +49,7 @@ def place_documents(docs: DataFrame, id_col: str, text_col: str, source_col: str
 
 
 def source_targets(placed: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source: size, target in words, number of blocks and blocks to take.
+    """One row per source, few enough to broadcast: size, target in words, number of blocks and blocks to take.
 
     Words are shared by weight. A source that would pass ``most`` times its size stops there
     and the others share the excess. Sorted by limit over weight, the sources that stop come
@@ -128,7 +128,7 @@ def draw_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
     numbered = (counts.withColumn("first", F.coalesce(F.sum("count").over(through), F.lit(0)))
                 .repartition(1 + total // TURNS_PER_TASK, "shard", "stream")
                 .select("shard", "stream", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("count") - 1)).alias("turn"))
-                .join(settled.select("stream", "quota", "over_start"), "stream"))
+                .join(F.broadcast(settled.select("stream", "quota", "over_start")), "stream"))
     spare = numbered.filter("turn >= quota").select("shard", (F.col("over_start") + F.col("turn") - F.col("quota")).alias("spare"))
     wanted = (settled.filter("under > 0").select("stream", "drawn", "under_start",
                                                  F.explode(F.sequence(F.lit(0).cast("long"), F.col("under") - 1)).alias("extra"))
@@ -137,7 +137,7 @@ def draw_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
     turns = (numbered.filter("turn < quota").select("shard", "stream", "turn")
              .unionByName(spare.join(wanted, "spare").select("shard", "stream", "turn")))
     lap = F.floor(F.col("turn") / F.col("blocks"))
-    return (turns.join(targets.select("stream", "blocks"), "stream")
+    return (turns.join(F.broadcast(targets.select("stream", "blocks")), "stream")
             .select("shard", "stream", lap.alias("lap"),
                     permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), recipe.rounds,
                              F.col("stream"), lap, F.lit(recipe.seed)).alias("block")))
@@ -156,7 +156,8 @@ def mix_spans(placed: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFram
               .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / length),
                                                         F.floor((F.col("start") + F.col("size") - 1) / length))))
               .select(*KEY, "stream", "start", "size", "block", (low - F.col("start")).alias("first"), (high - low).alias("n_words")))
-    return draw_blocks(targets, recipe).join(pieces, ["stream", "block"])
+    # Both sides are many times larger than the files they come from, by which Spark would judge whether to broadcast them.
+    return draw_blocks(targets, recipe).join(pieces.hint("merge"), ["stream", "block"])
 
 
 def words_taken(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -169,7 +170,7 @@ def words_taken(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = place_documents(docs, id_col, text_col, source_col)
     targets = stored(source_targets(placed, recipe), "mix-targets")
     taken = mix_spans(placed, targets, recipe).groupBy("stream", "start").agg(F.sum("n_words").alias("taken"))
-    return (placed.join(taken, ["stream", "start"], "left").join(targets, "stream")
+    return (placed.join(taken, ["stream", "start"], "left").join(F.broadcast(targets), "stream")
             .select("doc_id", "size", "source_size", "target",
                     F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken")))
 

@@ -70,3 +70,10 @@ def test_mixed_documents_hold_the_words_taken(clashing, docs, rows):
 def test_empty_tables(nothing, docs):
     assert mixing.words_taken(nothing).count() == 0 and mixing.mix_documents(nothing).count() == 0
     assert {r.taken for r in mixing.words_taken(docs.filter("text is null")).collect()} == {0}
+
+
+def test_blocks_are_not_broadcast(docs):
+    placed = mixing.place_documents(docs, "doc_id", "text", "source")
+    spans = mixing.mix_spans(placed, mixing.source_targets(placed, SMALL), SMALL)
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin" in line and "block" in line for line in plan.splitlines())
