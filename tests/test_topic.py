@@ -126,3 +126,13 @@ def test_micro_batching_does_not_change_staging(spark, small_dir, tmp_path):
     many = sorted(tuple(r) for r in consumer.staging_state(spark, str(run / "staging")).select(*cols).collect())
     one = sorted(tuple(r) for r in plans.stream_to_staging(spark, small_dir).select(*cols).collect())
     assert many == one
+
+
+def test_many_files_are_read_in_few_micro_batches(spark, small_dir, tmp_path):
+    source, run = str(tmp_path / "topic"), tmp_path / "run"
+    messages = inputs.topic_messages(spark, small_dir)
+    messages.repartition(10).write.parquet(source)
+    consumer.run_decoding(spark, source, str(run / "decoded"), str(run / "quarantine"), str(run / "checkpoint"))
+    decoded = spark.read.parquet(str(run / "decoded"))
+    assert 1 < decoded.select("batch_id").distinct().count() <= topic.FILE_BATCHES
+    assert decoded.count() == topic.decoded(messages).count()
