@@ -128,11 +128,15 @@ def test_micro_batching_does_not_change_staging(spark, small_dir, tmp_path):
     assert many == one
 
 
-def test_many_files_are_read_in_few_micro_batches(spark, small_dir, tmp_path):
+def test_many_files_are_read_in_few_micro_batches(spark, tmp_path):
     source, run = str(tmp_path / "topic"), tmp_path / "run"
-    messages = inputs.topic_messages(spark, small_dir)
-    messages.repartition(10).write.parquet(source)
+    # Messages made up for this test, one to a file.
+    messages = spark.range(10, numPartitions=10).selectExpr(
+        "cast(id as string) job_id", "cast(cast(id as string) as binary) key", "id offset").selectExpr(
+        "key", "cast(to_json(struct(job_id)) as binary) value", "'postings.raw' topic", "0 partition", "offset",
+        "timestamp'2026-09-01 00:00:00' timestamp")
+    messages.write.parquet(source)
     consumer.run_decoding(spark, source, str(run / "decoded"), str(run / "quarantine"), str(run / "checkpoint"))
     decoded = spark.read.parquet(str(run / "decoded"))
-    assert 1 < decoded.select("batch_id").distinct().count() <= topic.FILE_BATCHES
-    assert decoded.count() == topic.decoded(messages).count()
+    assert 1 < decoded.select("batch_id").distinct().count() <= 4
+    assert sorted(row.job_id for row in decoded.collect()) == [str(i) for i in range(10)]
