@@ -140,3 +140,9 @@ def test_many_files_are_read_in_few_micro_batches(spark, tmp_path):
     decoded = spark.read.parquet(str(run / "decoded"))
     assert 1 < decoded.select("batch_id").distinct().count() <= 4
     assert sorted(row.job_id for row in decoded.collect()) == [str(i) for i in range(10)]
+
+
+def test_a_message_is_parsed_once(spark, small_dir):
+    """Decoding filters on the parsed message and reads a dozen members of it."""
+    plan = topic.decoded(inputs.topic_messages(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
