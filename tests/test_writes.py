@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators import activity, quality
 from jobmarket.operators.clusters import link_keys
-from jobmarket.plans import files, postings, staging, topic
+from jobmarket.operators.warehouse import Warehouse
+from jobmarket.plans import files, inputs, postings, staging, topic
 from jobmarket.session import path_exists
 from jobmarket.sources import envelopes, sinks
 from jobmarket.sources import topic as messages
@@ -131,3 +132,13 @@ def test_sketches_count_well_at_every_size(spark):
     for size in (90, 4_000, 200_000):
         found = spark.range(1).select(_distinct(spark.range(size), "id")).first()[0]
         assert abs(found - size) <= (0 if size <= 4_000 else 0.02 * size)
+
+
+def test_many_small_batches_share_tasks(spark, small_dir, tmp_path):
+    """Every task reports to the driver, so their number must not grow with that of the batches."""
+    one = inputs.staged_postings(spark, small_dir).filter("job_id <> ''").limit(1).drop("batch_no", "seq", "job_id")
+    log = one.crossJoin(spark.range(1, 101).selectExpr("cast(id as int) batch_no", "id seq", "concat('job-', id) job_id"))
+    sinks.write_warehouse_batches(Warehouse(log), str(tmp_path / "warehouse"))
+    files = list((tmp_path / "warehouse" / "fact_job_postings").glob("batch_no=*/part-*"))
+    assert len(files) == 100
+    assert len({file.name.split("-")[1] for file in files}) <= 64
