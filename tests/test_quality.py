@@ -47,6 +47,12 @@ def test_gate_and_report(spark):
     assert [r["file_name"] for r in E.unreadable(f, "raw").collect()] == ["d.json"]
 
 
+def test_the_gate_reads_and_parses_each_file_once(spark, small_dir):
+    plan = Q.quality_gate(spark.read.parquet(f"{small_dir}/envelope_files.parquet"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "content:string" in line]
+    assert len(scans) == 1
+
+
 def test_scan_raw_keeps_string_skills(spark):
     # A document made up for the test, with non-string skill items.
     doc = json.dumps({"jobs": [{"job_id": "a", "skills": ["x", 7, None, "y"], "title": None},
