@@ -12,6 +12,7 @@ in which files of the topic are read, and how they are cut into micro-batches, d
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,22 @@ from ..operators.cleaning import CLEANED_FIELDS, cleaned_columns, route_by_keywo
 from ..sources import topic
 
 _FIELDS = [c for c in CLEANED_FIELDS if c != "job_id"]
+ROWS_PER_TASK = 100_000
 
 
 def _clock() -> str:
     return dt.datetime.now(dt.timezone.utc).isoformat()
 
 
+def useful_parts(batch: DataFrame) -> int:
+    """Into how many parts a persisted micro-batch is best joined before it is written.
+
+    A stream's shuffles have a fixed number of parts, however few rows come in, and each would become a
+    file in every table. Counting works the batch out, in all its parts, before they are joined.
+    """
+    return max(batch.sparkSession.sparkContext.defaultParallelism, math.ceil(batch.count() / ROWS_PER_TASK))
+
+
 def staged_messages(messages: DataFrame, cleaned_at: str) -> DataFrame:
     """Decoded messages cleaned and routed: rows for the staging log."""
     d = topic.decoded(messages)
@@ -46,9 +57,10 @@ class StagingBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            staged = staged_messages(batch, _clock())
+            messages = batch.coalesce(useful_parts(batch))
+            staged = staged_messages(messages, _clock())
             staged.write.mode("overwrite").parquet(f"{self.staging_path}/batch_id={batch_id}")
-            bad = topic.quarantined(batch)
+            bad = topic.quarantined(messages)
             bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
@@ -108,7 +120,11 @@ def skill_counts_stream(messages: DataFrame) -> DataFrame:
 def run_skill_counts(spark: SparkSession, source: str | dict, out_path: str, checkpoint: str,
                      base_path: str | None = None) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        batch = batch.persist()
+        try:
+            batch.coalesce(useful_parts(batch)).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     counts = skill_counts_stream(topic.read_topic_stream(spark, source, base_path=base_path))
     (counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)

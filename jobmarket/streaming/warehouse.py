@@ -11,6 +11,7 @@ changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from ..operators.cleaning import RAW_FIELDS, cleaned_columns
 from ..operators.warehouse import Warehouse
 from ..sources import topic
 from ..sources.sinks import StoredWarehouse
+from .consumer import useful_parts
 
 DIMENSIONS = {"dim_date": "date_id", "dim_company": "company_id", "dim_location": "location_id",
               "dim_experience": "experience_id", "dim_skill": "skill_id"}
@@ -43,14 +45,20 @@ class WarehouseBatchWriter:
         now = dt.datetime.now(dt.timezone.utc)
         batch = batch.persist()
         try:
-            postings = batch.select("partition", "offset", *cleaned_columns(now.isoformat()), F.lit(1).alias("batch_no"))
+            parts = useful_parts(batch)
+            postings = batch.coalesce(parts).select("partition", "offset", *cleaned_columns(now.isoformat()), F.lit(1).alias("batch_no"))
             load = Warehouse(postings, start_date=now.date().isoformat(), loaded_at=now.isoformat(), run_id=f"stream-{batch_id}")
             load.inserted = load.offered = postings
             tables = load.tables()
             positions = postings.select("job_id", "partition", "offset")
             tables["fact_job_postings"] = tables["fact_job_postings"].join(positions, "job_id")
-            for name, rows in tables.items():
-                rows.write.mode("overwrite").parquet(f"{self.path}/{name}/batch_id={batch_id}")
+
+            def write(table: tuple[str, DataFrame]) -> None:
+                name, rows = table
+                rows.coalesce(parts).write.mode("overwrite").parquet(f"{self.path}/{name}/batch_id={batch_id}")
+
+            with ThreadPoolExecutor(len(tables)) as pool:  # the tables don't wait for each other
+                list(pool.map(write, tables.items()))
         finally:
             batch.unpersist()
 

@@ -53,3 +53,12 @@ def test_late_files_and_restarts(spark, small_dir, tmp_path):
         key = row.keyword_slug, row.job_id
         last[key] = max(last.get(key, (-1, -1)), (row.offset, row.partition))
     assert {(r.keyword_slug, r.job_id): (r.last_offset, r.last_partition) for r in late.collect()} == last
+
+
+def test_small_batches_are_written_to_few_files(spark, small_dir, tmp_path):
+    parts = spark.sparkContext.defaultParallelism
+    batch = inputs.topic_messages(spark, small_dir).repartition(4 * parts)  # as many as a stream's shuffle may have
+    consumer.StagingBatchWriter(str(tmp_path / "staging"), str(tmp_path / "quarantine"))(batch, 0)
+    warehouse.WarehouseBatchWriter(str(tmp_path / "warehouse"))(warehouse.first_messages(batch).repartition(4 * parts), 0)
+    for written in ("staging", "warehouse/fact_job_postings", "warehouse/bridge_job_skill"):
+        assert 1 <= len(spark.read.parquet(str(tmp_path / written)).inputFiles()) <= parts
