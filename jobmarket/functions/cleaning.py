@@ -31,7 +31,7 @@ def location_city(location: Column | str) -> Column:
     raw = col(location)
     s = strip_ws(raw)
     rest = F.regexp_replace(s, f"(?i)(?:{WS}*,{WS}*egypt)+{WS}*$", "")
-    last = strip_ws(F.regexp_extract(rest, r"([^,]*)$", 1))
+    last = strip_ws(F.substring_index(rest, ",", -1))
     return (
         F.when(raw.isNull() | (raw == "") | (F.lower(raw) == "unknown"), F.lit("Unknown"))
         .when(F.startswith(F.lower(s), F.lit("remote")), F.lit("Remote"))
@@ -89,7 +89,5 @@ def days_ago(posted: Column | str) -> Column:
     lower-cased text, times 1, 7, 30 or 0. No match gives NULL."""
     t = ascii_digits(F.lower(col(posted)))
     n = F.regexp_extract(t, _AGE, 1).try_cast("int")
-    unit = F.regexp_extract(t, _AGE, 2)
-    factor = (F.when(unit == "day", 1).when(unit == "week", 7).when(unit == "month", 30)
-              .when(unit == "hour", 0))
-    return F.when(t.rlike(_AGE), F.try_multiply(n, factor.cast("int")))
+    days = F.create_map(*map(F.lit, ("day", 1, "week", 7, "month", 30, "hour", 0)))
+    return F.try_multiply(n, F.try_element_at(days, F.regexp_extract(t, _AGE, 2)))

@@ -73,7 +73,7 @@ def decode_reason(value: Column | str, parsed: Column | None = None) -> Column:
     return (F.when(v.isNull(), F.lit("null_value"))
             .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
             .when(doc.isNull(), F.lit("invalid_json"))
-            .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit("not_object")))
+            .when(~F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{")), F.lit("not_object")))
 
 
 def string_member(doc: Column, name: str) -> Column:

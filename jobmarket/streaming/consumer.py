@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import skills as clean_skills
 from ..operators.cleaning import CLEANED_FIELDS, cleaned_columns, route_by_keyword
 from ..sources import topic
+from ..sources.messages import raw_posting_columns
 
 _FIELDS = [c for c in CLEANED_FIELDS if c != "job_id"]
 ROWS_PER_TASK = 100_000
@@ -39,31 +40,43 @@ def useful_parts(batch: DataFrame) -> int:
     return max(batch.sparkSession.sparkContext.defaultParallelism, math.ceil(batch.count() / ROWS_PER_TASK))
 
 
+def read_messages(messages: DataFrame, cleaned_at: str) -> DataFrame:
+    """Every message with ``reason`` (NULL when it decodes) and its posting's cleaned fields."""
+    position = ["partition", "offset", "timestamp"]
+    read = topic.with_reason(messages).select(*position, topic.key_text().alias("key"), "reason", *raw_posting_columns(F.col("doc")))
+    return read.select(*position, "key", "reason", *cleaned_columns(cleaned_at))
+
+
+def staged_rows(read: DataFrame) -> DataFrame:
+    """The rows of ``read_messages`` that go to the staging log, routed."""
+    return route_by_keyword(read.filter("reason is null").drop("timestamp", "key", "reason"))
+
+
 def staged_messages(messages: DataFrame, cleaned_at: str) -> DataFrame:
     """Decoded messages cleaned and routed: rows for the staging log."""
-    d = topic.decoded(messages)
-    cleaned = d.select("partition", "offset", *cleaned_columns(cleaned_at))
-    return route_by_keyword(cleaned)
+    return staged_rows(read_messages(messages, cleaned_at))
 
 
 @dataclass
 class StagingBatchWriter:
     """``foreachBatch`` handler: clean, route and append one micro-batch to the staging log,
-    and set its undecodable messages aside in the quarantine table."""
+    and set its undecodable messages aside in the quarantine table.
+
+    Messages are read and cleaned once, by all tasks. Only the results are joined into few files.
+    """
 
     staging_path: str
     quarantine_path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        read = read_messages(batch, _clock()).persist()
         try:
-            messages = batch.coalesce(useful_parts(batch))
-            staged = staged_messages(messages, _clock())
-            staged.write.mode("overwrite").parquet(f"{self.staging_path}/batch_id={batch_id}")
-            bad = topic.quarantined(messages)
+            rows = read.coalesce(useful_parts(read))
+            staged_rows(rows).write.mode("overwrite").parquet(f"{self.staging_path}/batch_id={batch_id}")
+            bad = rows.filter("reason is not null").select("partition", "offset", "timestamp", "key", "reason")
             bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            read.unpersist()
 
 
 def staging_state(spark: SparkSession, staging_path: str) -> DataFrame:

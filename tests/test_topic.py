@@ -58,6 +58,13 @@ def test_replayed_micro_batch_is_idempotent(spark, small_dir, tmp_path):
     assert sorted(consumer.staging_state(spark, str(tmp_path / "staging")).drop("cleaned_at").collect()) == sorted(once)
 
 
+def test_a_micro_batch_is_decoded_once(spark, small_dir, tmp_path, monkeypatch):
+    passes, with_reason = [], topic.with_reason
+    monkeypatch.setattr(topic, "with_reason", lambda batch: passes.append(1) or with_reason(batch))
+    consumer.StagingBatchWriter(str(tmp_path / "staging"), str(tmp_path / "quarantine"))(inputs.topic_messages(spark, small_dir), 0)
+    assert len(passes) == 1
+
+
 def test_audits_match_brute_force(spark, small_dir):
     import datetime as dt
     from collections import defaultdict
